@@ -10,14 +10,16 @@ from reelstats.operators import cleaning, genres, profiling, reports
 from reelstats.sources.tables import read_films, read_genre_names
 
 # Shared prefix of the reference SQL: the cleaned catalogue, with missing scores
-# replaced by the global mean of present scores over all raw rows.
+# replaced by the global mean of present scores over all raw rows.  NaN is
+# tested through its text form because DuckDB folds isnan() to false when the
+# Parquet statistics of the column hold no NaN.
 CLEANED_CATALOG_SQL = """
 WITH score_mean AS (
-  SELECT avg(rating_score) FILTER (WHERE NOT isnan(rating_score)) AS m FROM films
+  SELECT avg(rating_score) FILTER (WHERE NOT (CAST(rating_score AS VARCHAR) = 'nan')) AS m FROM films
 ),
 cleaned AS (
   SELECT movie_id, title, year,
-         CASE WHEN rating_score IS NULL OR isnan(rating_score) THEN (SELECT m FROM score_mean)
+         CASE WHEN rating_score IS NULL OR (CAST(rating_score AS VARCHAR) = 'nan') THEN (SELECT m FROM score_mean)
               ELSE rating_score END AS rating_score,
          rating_count, genres, regions, runtime_min, summary, crawled_at
   FROM films WHERE summary IS NOT NULL
@@ -37,7 +39,7 @@ def catalog_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATALOG_ROW_COUNT_SQL = """
 SELECT count(*) AS row_count, count(DISTINCT movie_id) AS distinct_films,
-       count(*) FILTER (WHERE rating_score IS NOT NULL AND NOT isnan(rating_score)) AS rows_with_score
+       count(*) FILTER (WHERE rating_score IS NOT NULL AND NOT (CAST(rating_score AS VARCHAR) = 'nan')) AS rows_with_score
 FROM films
 """
 
@@ -76,8 +78,8 @@ def rating_score_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RATING_SCORE_MEAN_SQL = """
-SELECT avg(rating_score) FILTER (WHERE NOT isnan(rating_score)) AS mean_score,
-       count(*) FILTER (WHERE rating_score IS NOT NULL AND NOT isnan(rating_score)) AS scored_rows
+SELECT avg(rating_score) FILTER (WHERE NOT (CAST(rating_score AS VARCHAR) = 'nan')) AS mean_score,
+       count(*) FILTER (WHERE rating_score IS NOT NULL AND NOT (CAST(rating_score AS VARCHAR) = 'nan')) AS scored_rows
 FROM films
 """
 
@@ -89,10 +91,10 @@ def impute_score_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 IMPUTE_SCORE_MEAN_SQL = """
 WITH score_mean AS (
-  SELECT avg(rating_score) FILTER (WHERE NOT isnan(rating_score)) AS m FROM films
+  SELECT avg(rating_score) FILTER (WHERE NOT (CAST(rating_score AS VARCHAR) = 'nan')) AS m FROM films
 )
 SELECT movie_id, title, year,
-       CASE WHEN rating_score IS NULL OR isnan(rating_score) THEN (SELECT m FROM score_mean)
+       CASE WHEN rating_score IS NULL OR (CAST(rating_score AS VARCHAR) = 'nan') THEN (SELECT m FROM score_mean)
             ELSE rating_score END AS rating_score,
        rating_count, genres, regions, runtime_min, summary, crawled_at
 FROM films
@@ -296,7 +298,7 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCORE_HISTOGRAM_SQL = """
 WITH s AS (SELECT CAST(floor(rating_score) AS INTEGER) AS band FROM films
-           WHERE rating_score IS NOT NULL AND NOT isnan(rating_score))
+           WHERE rating_score IS NOT NULL AND NOT (CAST(rating_score AS VARCHAR) = 'nan'))
 SELECT band, count(*) AS film_rows, count(*) / (SELECT count(*) FROM s) AS share FROM s GROUP BY band
 """
 

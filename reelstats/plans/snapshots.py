@@ -33,7 +33,7 @@ def latest_film_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_FILM_SCORES_SQL = DEDUP_EVENTS_SQL + """,
 s AS (SELECT movie_id, arg_max(rating_score, (crawled_at, snapshot_id)) AS latest_score,
              max(crawled_at) AS latest_score_at
-      FROM ev WHERE rating_score IS NOT NULL AND NOT isnan(rating_score) GROUP BY movie_id),
+      FROM ev WHERE rating_score IS NOT NULL AND NOT (CAST(rating_score AS VARCHAR) = 'nan') GROUP BY movie_id),
 c AS (SELECT movie_id, arg_max(rating_count, (crawled_at, snapshot_id)) AS latest_count,
              max(crawled_at) AS latest_count_at
       FROM ev WHERE rating_count IS NOT NULL GROUP BY movie_id),
@@ -53,7 +53,7 @@ def daily_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_SCORE_HISTORY_SQL = DEDUP_EVENTS_SQL + """
 SELECT movie_id, CAST(crawled_at AS DATE) AS day, count(*) AS snapshots,
        arg_max(rating_score, (crawled_at, snapshot_id))
-         FILTER (WHERE rating_score IS NOT NULL AND NOT isnan(rating_score)) AS last_score,
+         FILTER (WHERE rating_score IS NOT NULL AND NOT (CAST(rating_score AS VARCHAR) = 'nan')) AS last_score,
        min(rating_count) AS min_count, max(rating_count) AS max_count
 FROM ev GROUP BY 1, 2
 """
@@ -80,7 +80,7 @@ def score_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_MOVERS_SQL = DEDUP_EVENTS_SQL + """,
 m AS (SELECT movie_id, arg_min(rating_score, (crawled_at, snapshot_id)) AS first_score,
              arg_max(rating_score, (crawled_at, snapshot_id)) AS last_score
-      FROM ev WHERE rating_score IS NOT NULL AND NOT isnan(rating_score)
+      FROM ev WHERE rating_score IS NOT NULL AND NOT (CAST(rating_score AS VARCHAR) = 'nan')
       GROUP BY movie_id HAVING count(*) >= 2)
 SELECT movie_id, first_score, last_score, change FROM (
   SELECT *, CAST(ROUND(CAST(last_score - first_score AS DECIMAL(28, 9)), 1) AS DOUBLE) AS change FROM m)
@@ -133,7 +133,7 @@ def score_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_CHANGE_EVENTS_SQL = DEDUP_EVENTS_SQL + """,
 s AS (SELECT snapshot_id, movie_id, crawled_at, rating_score,
              lag(rating_score) OVER (PARTITION BY movie_id ORDER BY crawled_at, snapshot_id) AS prev_score
-      FROM ev WHERE rating_score IS NOT NULL AND NOT isnan(rating_score))
+      FROM ev WHERE rating_score IS NOT NULL AND NOT (CAST(rating_score AS VARCHAR) = 'nan'))
 SELECT snapshot_id, movie_id, crawled_at, prev_score, rating_score, delta FROM (
   SELECT *, CAST(ROUND(CAST(rating_score - prev_score AS DECIMAL(28, 9)), 1) AS DOUBLE) AS delta
   FROM s WHERE prev_score IS NOT NULL) WHERE delta <> 0
@@ -190,7 +190,7 @@ base AS (SELECT DISTINCT f.* FROM films f
            ON f.movie_id = l.movie_id AND f.crawled_at = l.crawled_at),
 s AS (SELECT movie_id, arg_max(rating_score, (crawled_at, snapshot_id)) AS latest_score,
              max(crawled_at) AS latest_score_at
-      FROM ev WHERE rating_score IS NOT NULL AND NOT isnan(rating_score) GROUP BY movie_id),
+      FROM ev WHERE rating_score IS NOT NULL AND NOT (CAST(rating_score AS VARCHAR) = 'nan') GROUP BY movie_id),
 c AS (SELECT movie_id, arg_max(rating_count, (crawled_at, snapshot_id)) AS latest_count,
              max(crawled_at) AS latest_count_at
       FROM ev WHERE rating_count IS NOT NULL GROUP BY movie_id)
