@@ -76,3 +76,45 @@ def upsert(
         .partitionBy(BUCKET_COL)
         .parquet(path)
     )
+
+
+# CSV options under which every value reads back exactly: fields that need it
+# are quoted (quotes doubled) and keep spaces, commas and line breaks; NULL is
+# an unquoted empty field and an empty string a quoted one; times keep
+# microseconds.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "lineSep": "\n",
+}
+# On read an unquoted empty field becomes this marker and then NULL, so a quoted
+# empty field can stay an empty string.  No written string may equal it.
+CSV_NULL_MARKER = "\u0000"
+
+
+def write_csv_exact(df: DataFrame, path: str) -> None:
+    """Write ``df`` as UTF-8 CSV files with a header into a new folder ``path``.
+
+    The write fails, rather than lose a value, if a string equals the NULL marker.
+    """
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == CSV_NULL_MARKER, F.raise_error(F.lit(f"{f.name} holds the CSV NULL marker"))).otherwise(c)
+        cols.append(c.alias(f.name))
+    df.select(*cols).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV written by ``write_csv_exact`` with an explicit schema."""
+    opts = {k: v for k, v in CSV_WRITE_OPTIONS.items() if k not in ("lineSep", "emptyValue")}
+    opts.update(multiLine="true", mode="FAILFAST", nullValue=CSV_NULL_MARKER, emptyValue="")
+    return spark.read.options(**opts).schema(schema).csv(path)
