@@ -14,7 +14,7 @@ are the ordering keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import is_missing, round_half_up, utc_date
@@ -32,28 +32,41 @@ def _ordered(value: str, cond=None):
     return s if cond is None else F.when(cond, s)
 
 
-def latest_film_scores(events: DataFrame) -> DataFrame:
-    """Per film: events, first and last crawl, newest present score and vote count with their times."""
-    ev = dedup_events(events)
+def film_score_aggs() -> list[Column]:
+    """Per-film aggregates of deduplicated events, read back by ``film_score_columns``.
+
+    Each is a plain count, min or max, so Spark combines them map-side and a
+    streaming aggregation keeps one small state row per film.
+    """
     scored = ~is_missing("rating_score")
     counted = F.col("rating_count").isNotNull()
-    per_film = ev.groupBy("movie_id").agg(
+    return [
         F.count("*").alias("snapshots"),
         F.min("crawled_at").alias("first_crawled_at"),
         F.max("crawled_at").alias("last_crawled_at"),
         F.max(_ordered("rating_score", scored)).alias("_s"),
         F.max(_ordered("rating_count", counted)).alias("_c"),
-    )
-    return per_film.select(
-        "movie_id",
-        "snapshots",
-        "first_crawled_at",
-        "last_crawled_at",
+    ]
+
+
+def film_score_columns() -> list[Column]:
+    """The ``latest_film_scores`` columns from the aggregates of ``film_score_aggs``."""
+    return [
+        F.col("movie_id"),
+        F.col("snapshots"),
+        F.col("first_crawled_at"),
+        F.col("last_crawled_at"),
         F.col("_s.v").alias("latest_score"),
         F.col("_s.crawled_at").alias("latest_score_at"),
         F.col("_c.v").alias("latest_count"),
         F.col("_c.crawled_at").alias("latest_count_at"),
-    )
+    ]
+
+
+def latest_film_scores(events: DataFrame) -> DataFrame:
+    """Per film: events, first and last crawl, newest present score and vote count with their times."""
+    per_film = dedup_events(events).groupBy("movie_id").agg(*film_score_aggs())
+    return per_film.select(*film_score_columns())
 
 
 def daily_score_history(events: DataFrame) -> DataFrame:
