@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.columns import display_cut
 from reelstats.operators import cleaning, genres, profiling, reports
-from reelstats.sources.tables import read_films, read_genre_names
+from reelstats.sources.sinks import write_table
+from reelstats.sources.tables import CATALOG_SCHEMA, read_films, read_genre_names
+from reelstats.workspace import new_run_dir
 
 # Shared prefix of the reference SQL: the cleaned catalogue, with missing scores
 # replaced by the global mean of present scores over all raw rows.  NaN is
@@ -408,3 +410,34 @@ SELECT DISTINCT f.* FROM films f
 JOIN (SELECT movie_id, max(crawled_at) AS crawled_at FROM films GROUP BY movie_id) l
   ON f.movie_id = l.movie_id AND f.crawled_at = l.crawled_at
 """
+
+
+# Tables the catalogue analysis run publishes besides the cleaned catalogue.
+ANALYSIS_REPORTS = ("recent_years", "top_rated_popular", "decade_trend", "top_per_genre")
+
+
+def catalog_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalogue analysis run end to end; returns the published cleaned catalogue.
+
+    Reads the catalogue with its schema, writes the null profile, the cleaning
+    audit and the numeric summary, then the cleaned catalogue (scores imputed
+    with the mean of all raw rows, rows without summary dropped) and the four
+    reports, all as Parquet tables under ``out_dir``.  The reports read the
+    written cleaned table, so the raw scan and the mean are computed once and
+    the reports' lineage starts at a stored table.
+    """
+    out = (out_dir or new_run_dir(spark, "catalog_analysis")).rstrip("/")
+    films = read_films(spark, data_dir)
+    write_table(profiling.null_profile(films), f"{out}/null_profile")
+    write_table(profiling.cleaning_audit(films, ["summary"]), f"{out}/cleaning_audit")
+    write_table(cleaning.clean_catalog(films), f"{out}/cleaned_catalog")
+    cleaned = spark.read.schema(CATALOG_SCHEMA).parquet(f"{out}/cleaned_catalog")
+    write_table(profiling.describe_numeric(cleaned, ["rating_score", "rating_count", "year"]), f"{out}/numeric_summary")
+    write_table(reports.recent_years(cleaned, 10), f"{out}/recent_years")
+    write_table(reports.top_rated_popular(cleaned, 20, 100_000), f"{out}/top_rated_popular")
+    write_table(reports.decade_trend(cleaned), f"{out}/decade_trend")
+    write_table(reports.top_per_genre(cleaned, 5, 5000), f"{out}/top_per_genre")
+    return cleaned
+
+
+CATALOG_ANALYSIS_JOB_SQL = CLEANED_CATALOG_SQL + "SELECT * FROM cleaned"
