@@ -8,6 +8,7 @@ from reelstats.plans import catalog
 from tests.compare import assert_same_rows
 
 CASES = [
+    (catalog.catalog_analysis_job, catalog.CATALOG_ANALYSIS_JOB_SQL),
     (catalog.catalog_row_count, catalog.CATALOG_ROW_COUNT_SQL),
     (catalog.null_profile, catalog.NULL_PROFILE_SQL),
     (catalog.rating_score_mean, catalog.RATING_SCORE_MEAN_SQL),
