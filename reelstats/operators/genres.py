@@ -48,3 +48,33 @@ def unknown_genre_tokens(films: DataFrame, genre_names: DataFrame) -> DataFrame:
     )
     unknown = tokens.join(_lookup(genre_names), "token", "left_anti")
     return unknown.groupBy("token").agg(F.count("*").alias("film_rows"))
+
+
+def genre_pair_counts(cleaned: DataFrame, genre_names: DataFrame) -> DataFrame:
+    """Rows listing both genres of each pair of canonical genres, with their mean score.
+
+    A pair is ordered by name (``genre_a < genre_b``).  Each row's tokens are
+    mapped to canonical names and gathered into a sorted set per row, an
+    aggregate keyed by a unique row tag, so its shuffle is balanced.  The pairs
+    are formed inside each row by array functions: a row yields at most
+    G*(G-1)/2 of them for G canonical genres, a bound set by the lookup and not
+    by the data.  The final aggregate combines pairs map-side, so a common pair
+    such as Drama with Romance costs one partial row per task before the
+    shuffle.
+    """
+    tagged = cleaned.where(F.col("genres").isNotNull()).withColumn("_row", F.monotonically_increasing_id())
+    rows = tagged.select("_row", "rating_score", F.explode(F.array_distinct(split_tokens("genres"))).alias("token"))
+    named = rows.join(_lookup(genre_names), "token", "inner")
+    sets = named.groupBy("_row").agg(
+        F.first("rating_score").alias("rating_score"), F.array_sort(F.collect_set("genre")).alias("_g")
+    )
+    sets = sets.where(F.size("_g") > 1)
+
+    def pairs_from(x, i):
+        later = F.slice(F.col("_g"), i + 2, F.size(F.col("_g")))
+        return F.transform(later, lambda y: F.struct(x.alias("genre_a"), y.alias("genre_b")))
+
+    pairs = sets.select("rating_score", F.explode(F.flatten(F.transform("_g", pairs_from))).alias("_p"))
+    return pairs.groupBy(F.col("_p.genre_a").alias("genre_a"), F.col("_p.genre_b").alias("genre_b")).agg(
+        F.count("*").alias("movie_count"), F.avg("rating_score").alias("avg_rating")
+    )

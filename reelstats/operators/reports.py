@@ -7,7 +7,7 @@ imputed scores count.  Ties in rankings are broken by ``movie_id`` and then
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import decade_label, first_token, round_half_up, split_tokens
@@ -54,6 +54,39 @@ def decade_trend(cleaned: DataFrame, start: int = 1950, stop: int = 2026) -> Dat
     )
 
 
+def runtime_by_decade(cleaned: DataFrame, start: int = 1950, stop: int = 2026, max_minutes: int = 360) -> DataFrame:
+    """Per decade of ``start <= year < stop``: rows with a plausible running time, its mean and median.
+
+    Running times outside 1..``max_minutes`` (zero, and parse errors of many
+    hundreds of minutes) are left out.  The median is exact without sorting a
+    decade's rows in one task: rows are first counted per (decade, minutes),
+    an aggregate combined map-side with at most ``max_minutes`` groups per
+    decade, and the middle values are read from running counts over that small
+    table.  For an even count the median is the mean of the two middle values.
+    """
+    rows = _decade_rows(cleaned, start, stop).where(F.col("runtime_min").between(1, max_minutes))
+    counts = rows.groupBy("decade", "runtime_min").agg(F.count("*").alias("_n"))
+    upto = Window.partitionBy("decade").orderBy("runtime_min").rowsBetween(Window.unboundedPreceding, 0)
+    runs = counts.select(
+        "decade", "runtime_min", "_n",
+        F.sum("_n").over(upto).alias("_upto"),
+        F.sum("_n").over(Window.partitionBy("decade")).alias("_all"),
+    )
+    lo = F.floor((F.col("_all") + 1) / 2)
+    hi = F.floor(F.col("_all") / 2) + 1
+
+    def holds(pos):
+        return (F.col("_upto") - F.col("_n") < pos) & (pos <= F.col("_upto"))
+
+    return runs.groupBy("decade").agg(
+        F.sum("_n").alias("movie_count"),
+        (F.sum(F.col("_n") * F.col("runtime_min")) / F.sum("_n")).alias("avg_runtime"),
+        ((F.min(F.when(holds(lo), F.col("runtime_min"))) + F.min(F.when(holds(hi), F.col("runtime_min")))) / 2)
+        .cast("double")
+        .alias("median_runtime"),
+    )
+
+
 def top_rated_popular(cleaned: DataFrame, n: int = 20, votes_above: int = 100_000) -> DataFrame:
     """The ``n`` best scores among rows with more than ``votes_above`` ratings, numbered."""
     popular = cleaned.where(F.col("rating_count") > votes_above)

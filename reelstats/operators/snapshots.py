@@ -186,6 +186,55 @@ def score_change_events(events: DataFrame) -> DataFrame:
     return out.where(F.col("delta") != 0)
 
 
+def crawl_gaps(events: DataFrame) -> DataFrame:
+    """Every distinct crawl event after a film's first, with the seconds since the film's previous crawl.
+
+    Events are ordered by ``(crawled_at, snapshot_id)``.  The previous crawl
+    comes from a ``lag`` over (film, UTC hour) buckets; the first event of a
+    bucket takes the latest crawl of the film's previous non-empty bucket,
+    found on the per-bucket table (at most one row per film and hour).  A
+    film's history is never sorted in a single task.
+    """
+    ev = dedup_events(events).select(
+        "snapshot_id", "movie_id", "crawled_at", F.date_trunc("hour", "crawled_at").alias("_hour")
+    )
+    in_bucket = Window.partitionBy("movie_id", "_hour").orderBy("crawled_at", "snapshot_id")
+    with_prev = ev.withColumn("_prev", F.lag("crawled_at").over(in_bucket))
+    buckets = ev.groupBy("movie_id", "_hour").agg(F.max("crawled_at").alias("_last"))
+    by_film = Window.partitionBy("movie_id").orderBy("_hour")
+    carry = buckets.select("movie_id", "_hour", F.lag("_last").over(by_film).alias("_carry"))
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    joined = with_prev.join(carry, ["movie_id", "_hour"], "left").where(prev.isNotNull())
+    gap = (F.unix_micros("crawled_at") - F.unix_micros(prev)) / F.lit(float(MICROS))
+    return joined.select("snapshot_id", "movie_id", "crawled_at", gap.alias("gap_seconds"))
+
+
+def crawl_gap_stats(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per film: distinct crawls, first and last crawl, and the mean, longest and median gap in seconds.
+
+    Count, extremes and the mean gap ((last - first) / (crawls - 1)) are
+    exact.  The median gap is ``percentile_approx`` at ``accuracy``: its rank
+    is off by at most crawls / ``accuracy``, and being a mergeable sketch it is
+    combined map-side, so the film that owns a large share of all events is
+    never gathered in one task.  Films crawled once have NULL gaps.
+    """
+    spans = dedup_events(events).groupBy("movie_id").agg(
+        F.count("*").alias("crawls"),
+        F.min("crawled_at").alias("first_crawled_at"),
+        F.max("crawled_at").alias("last_crawled_at"),
+    )
+    gaps = crawl_gaps(events).groupBy("movie_id").agg(
+        F.max("gap_seconds").alias("max_gap_seconds"),
+        F.percentile_approx("gap_seconds", 0.5, accuracy).alias("median_gap_seconds"),
+    )
+    span_seconds = (F.unix_micros("last_crawled_at") - F.unix_micros("first_crawled_at")) / F.lit(float(MICROS))
+    mean_gap = F.when(F.col("crawls") > 1, span_seconds / (F.col("crawls") - 1))
+    return spans.join(gaps, "movie_id", "left").select(
+        "movie_id", "crawls", "first_crawled_at", "last_crawled_at",
+        mean_gap.alias("mean_gap_seconds"), "max_gap_seconds", "median_gap_seconds",
+    )
+
+
 def refresh_catalog(base: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace score and vote count of current catalogue rows by newer crawl observations.
 

@@ -351,6 +351,40 @@ SELECT genre, count(*) AS movie_count, avg(rating_score) AS avg_rating FROM memb
 """
 
 
+def genre_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two canonical genres are listed on the same row, with those rows' mean score."""
+    return genres.genre_pair_counts(cleaned_catalog(spark, data_dir), read_genre_names(spark, data_dir))
+
+
+GENRE_PAIR_COUNTS_SQL = CLEANED_CATALOG_SQL + """,
+tagged AS (SELECT row_number() OVER () AS rid, genres, rating_score FROM cleaned WHERE genres IS NOT NULL),
+members AS (
+  SELECT DISTINCT t.rid, g.genre, t.rating_score
+  FROM (SELECT rid, rating_score, trim(unnest(string_split(genres, '/'))) AS token FROM tagged) t
+  JOIN genre_names g ON g.token = t.token
+)
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS movie_count, avg(a.rating_score) AS avg_rating
+FROM members a JOIN members b ON a.rid = b.rid AND a.genre < b.genre
+GROUP BY a.genre, b.genre
+"""
+
+
+def runtime_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per decade 1950-2025: rows with a running time of 1 to 360 minutes, its mean and exact median."""
+    return reports.runtime_by_decade(cleaned_catalog(spark, data_dir)).orderBy("decade")
+
+
+RUNTIME_BY_DECADE_SQL = CLEANED_CATALOG_SQL + """
+SELECT CAST(CAST(floor(year / 10) * 10 AS INTEGER) AS VARCHAR) || 's' AS decade,
+       count(*) AS movie_count,
+       avg(runtime_min) AS avg_runtime,
+       CAST(median(runtime_min) AS DOUBLE) AS median_runtime
+FROM cleaned
+WHERE year >= 1950 AND year < 2026 AND runtime_min BETWEEN 1 AND 360
+GROUP BY 1 ORDER BY 1
+"""
+
+
 def unknown_genre_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre tokens the lookup does not know, with the rows using them."""
     return genres.unknown_genre_tokens(read_films(spark, data_dir), read_genre_names(spark, data_dir))

@@ -140,6 +140,35 @@ SELECT snapshot_id, movie_id, crawled_at, prev_score, rating_score, delta FROM (
 """
 
 
+def crawl_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film: distinct crawls and the mean, longest and approximate median gap between consecutive crawls."""
+    return snapshots.crawl_gap_stats(read_snapshots(spark, data_dir))
+
+
+# The exact columns of crawl_gap_stats; the median gap is approximate and is
+# checked against its rank bounds instead.
+CRAWL_GAP_EXACT_SQL = DEDUP_EVENTS_SQL + """,
+g AS (SELECT movie_id, crawled_at,
+             epoch_us(crawled_at) - epoch_us(lag(crawled_at) OVER (PARTITION BY movie_id ORDER BY crawled_at, snapshot_id))
+               AS gap_us
+      FROM ev)
+SELECT movie_id, count(*) AS crawls, min(crawled_at) AS first_crawled_at, max(crawled_at) AS last_crawled_at,
+       CASE WHEN count(*) > 1 THEN (epoch_us(max(crawled_at)) - epoch_us(min(crawled_at))) / 1e6 / (count(*) - 1) END
+         AS mean_gap_seconds,
+       max(gap_us) / 1e6 AS max_gap_seconds
+FROM g GROUP BY movie_id
+"""
+
+# Every gap between consecutive distinct crawls of a film, in seconds.
+CRAWL_GAPS_SQL = DEDUP_EVENTS_SQL + """
+SELECT movie_id, gap_us / 1e6 AS gap_seconds FROM (
+  SELECT movie_id,
+         epoch_us(crawled_at) - epoch_us(lag(crawled_at) OVER (PARTITION BY movie_id ORDER BY crawled_at, snapshot_id))
+           AS gap_us
+  FROM ev) WHERE gap_us IS NOT NULL
+"""
+
+
 def approx_distinct_films_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct films crawled per UTC day."""
     return approx.distinct_films_by_day(read_snapshots(spark, data_dir))

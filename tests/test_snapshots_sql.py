@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+from collections import defaultdict
+
 import pytest
 
+from reelstats.operators import snapshots as ops
 from reelstats.plans import snapshots
+from reelstats.sources.tables import SNAPSHOT_SCHEMA
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -104,3 +110,50 @@ def test_vote_median_rank_bound(spark, root, which):
         vals = sorted(by_dec[r.decade])
         assert r.counted_rows == len(vals)
         assert _rank_ok(vals, r.median_count, 0.5)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_crawl_gap_stats(spark, root, which):
+    data_dir = f"{root}/{which}"
+    got = snapshots.crawl_gap_stats(spark, data_dir)
+    assert_same_rows(got.drop("median_gap_seconds"), data_dir, snapshots.CRAWL_GAP_EXACT_SQL)
+    gaps = defaultdict(list)
+    for movie_id, gap in duckdb_rows(data_dir, snapshots.CRAWL_GAPS_SQL):
+        gaps[movie_id].append(gap)
+    for r in got.select("movie_id", "median_gap_seconds").collect():
+        values = sorted(gaps.get(r.movie_id, []))
+        if not values:
+            assert r.median_gap_seconds is None
+            continue
+        n = len(values)
+        slack = n // 10_000 + 1
+        rank = math.ceil(0.5 * n) - 1
+        lo, hi = values[max(rank - slack, 0)], values[min(rank + slack, n - 1)]
+        assert lo - 1e-6 <= r.median_gap_seconds <= hi + 1e-6, (r.movie_id, r.median_gap_seconds, lo, hi)
+
+
+def test_crawl_gaps_cross_hours_and_ties(spark):
+    def at(h, m, s=0):
+        return dt.datetime(2026, 3, 1, h, m, s)
+
+    rows = [
+        # film 1: two crawls in one hour, a quiet hour, a tie at 03:10 and a redelivered copy
+        (1, 1, at(1, 5), at(1, 6), 7.0, 10, "web"),
+        (2, 1, at(1, 50), at(1, 51), 7.1, 11, "app"),
+        (3, 1, at(3, 10), at(3, 11), 7.1, 12, "web"),
+        (4, 1, at(3, 10), at(4, 0), None, None, "api"),
+        (4, 1, at(3, 10), at(4, 0), None, None, "api"),
+        (5, 1, at(5, 0), at(9, 0), 7.2, 13, "web-mirror"),
+        # film 2: crawled once
+        (6, 2, at(2, 0), at(2, 1), 6.0, 5, "web"),
+    ]
+    events = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
+    gaps = {r.snapshot_id: r.gap_seconds for r in ops.crawl_gaps(events).collect()}
+    assert gaps == {2: 2700.0, 3: 4800.0, 4: 0.0, 5: 6600.0}
+    stats = {r.movie_id: r for r in ops.crawl_gap_stats(events).collect()}
+    assert stats[1].crawls == 5
+    assert stats[1].max_gap_seconds == 6600.0
+    assert stats[1].mean_gap_seconds == (at(5, 0) - at(1, 5)).total_seconds() / 4
+    assert stats[1].median_gap_seconds == 2700.0
+    assert stats[2].crawls == 1
+    assert stats[2].mean_gap_seconds is None and stats[2].max_gap_seconds is None
