@@ -51,37 +51,48 @@ def upsert(
     keys: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
     bucket_keys: Sequence[str] | None = None,
+    partition_value: F.Column | None = None,
 ) -> None:
     """Insert or replace rows of a bucketed Parquet table by ``keys``.
 
     ``changes`` holds whole new rows, at most one per key.  Rows are placed in
     hash buckets of ``bucket_keys`` (default ``keys``; a prefix of the key keeps
-    related rows together).  Only the buckets that contain a changed key are
-    read and rewritten.  Keys match NULL-safely, so a NULL key is one key.  The
+    related rows together), or in the partitions named by ``partition_value``,
+    an expression over the key such as its day, for tables whose changes come
+    in a moving range of the key.  Only the buckets that contain a changed key
+    are read and rewritten.  Keys match NULL-safely, so a NULL key is one key.  The
     merged buckets are checkpointed first so the overwrite never reads the
     files it replaces.  Applying the same changes twice gives the same table.
     """
-    staged = changes.withColumn(BUCKET_COL, key_bucket(bucket_keys or keys, buckets))
-    if not table_exists(spark, path):
-        staged.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
-        return
-    current = spark.read.parquet(path)
-    touched = staged.select(BUCKET_COL).distinct()
-    same_key = [F.col(f"_cur.{k}").eqNullSafe(F.col(f"_new.{k}")) for k in keys]
-    kept = (
-        current.join(F.broadcast(touched), BUCKET_COL, "left_semi")
-        .alias("_cur")
-        .join(staged.select(*keys).alias("_new"), same_key, "left_anti")
-        .select(*[F.col(f"_cur.{c}").alias(c) for c in current.columns])
-    )
-    merged = kept.unionByName(staged.select(*current.columns)).checkpoint(eager=True)
-    (
-        merged.repartition(BUCKET_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(path)
-    )
+    part = partition_value if partition_value is not None else key_bucket(bucket_keys or keys, buckets)
+    # The changes are read up to three times below; keep them rather than
+    # recompute their whole lineage each time.
+    staged = changes.withColumn(BUCKET_COL, part).persist()
+    try:
+        if not table_exists(spark, path):
+            staged.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+            return
+        if staged.isEmpty():
+            return
+        current = spark.read.parquet(path)
+        touched = staged.select(BUCKET_COL).distinct()
+        same_key = [F.col(f"_cur.{k}").eqNullSafe(F.col(f"_new.{k}")) for k in keys]
+        kept = (
+            current.join(F.broadcast(touched), BUCKET_COL, "left_semi")
+            .alias("_cur")
+            .join(staged.select(*keys).alias("_new"), same_key, "left_anti")
+            .select(*[F.col(f"_cur.{c}").alias(c) for c in current.columns])
+        )
+        merged = kept.unionByName(staged.select(*current.columns)).checkpoint(eager=True)
+        (
+            merged.repartition(BUCKET_COL)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COL)
+            .parquet(path)
+        )
+    finally:
+        staged.unpersist()
 
 
 # CSV options under which every value reads back exactly: fields that need it
