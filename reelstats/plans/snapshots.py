@@ -206,10 +206,11 @@ def catalog_refresh_from_snapshots(spark: SparkSession, data_dir: str, table_pat
     base = cleaning.latest_record(read_films(spark, data_dir))
     refreshed = snapshots.refresh_catalog(base, snapshots.latest_film_scores(read_snapshots(spark, data_dir)))
     if not table_exists(spark, path):
-        initial = base.withColumn("score_refreshed", F.lit(False)).withColumn("count_refreshed", F.lit(False))
-        upsert(spark, initial, path, ["movie_id"])
-    changed = refreshed.where(F.col("score_refreshed") | F.col("count_refreshed"))
-    upsert(spark, changed, path, ["movie_id"])
+        # A new table is the starting rows with the refresh applied, written once.
+        upsert(spark, refreshed, path, ["movie_id"])
+    else:
+        changed = refreshed.where(F.col("score_refreshed") | F.col("count_refreshed"))
+        upsert(spark, changed, path, ["movie_id"])
     return read_keyed_table(spark, path).select(*refreshed.columns)
 
 

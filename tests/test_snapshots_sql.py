@@ -11,7 +11,7 @@ import pytest
 from reelstats.operators import snapshots as ops
 from reelstats.plans import snapshots
 from reelstats.sources.tables import SNAPSHOT_SCHEMA
-from tests.compare import assert_same_rows, duckdb_rows
+from tests.compare import assert_same_rows, duckdb_rows, rows_of
 
 CASES = [
     (snapshots.snapshot_dedup, snapshots.SNAPSHOT_DEDUP_SQL),
@@ -157,3 +157,12 @@ def test_crawl_gaps_cross_hours_and_ties(spark):
     assert stats[1].median_gap_seconds == 2700.0
     assert stats[2].crawls == 1
     assert stats[2].mean_gap_seconds is None and stats[2].max_gap_seconds is None
+
+
+def test_catalog_refresh_rerun_changes_nothing(spark, root, scratch_dir):
+    data_dir = f"{root}/odd"
+    path = f"{scratch_dir}/current_catalog"
+    first = sorted(rows_of(snapshots.catalog_refresh_from_snapshots(spark, data_dir, path).collect()), key=str)
+    again = snapshots.catalog_refresh_from_snapshots(spark, data_dir, path)
+    assert sorted(rows_of(again.collect()), key=str) == first
+    assert_same_rows(again, data_dir, snapshots.CATALOG_REFRESH_FROM_SNAPSHOTS_SQL)
