@@ -144,6 +144,39 @@ def late_arrival_report(events: DataFrame, late_after_seconds: int = 3600) -> Da
     )
 
 
+def channel_stats(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per crawler channel (``source``): distinct events, redelivered copies, films, late, clock-skewed and unscored events.
+
+    Three aggregates and no join: copies collapse per ``snapshot_id`` (a
+    balanced key), events then per (channel, film), whose partial aggregation
+    turns a film with a huge share of events into one row per task, and last
+    per channel.
+    """
+    delay = F.unix_micros("ingested_at") - F.unix_micros("crawled_at")
+    per_event = events.groupBy("snapshot_id").agg(
+        F.count("*").alias("_copies"),
+        F.any_value("source").alias("source"),
+        F.any_value("movie_id").alias("movie_id"),
+        F.any_value(delay).alias("_delay"),
+        F.any_value(is_missing("rating_score")).alias("_unscored"),
+    )
+    per_film = per_event.groupBy("source", "movie_id").agg(
+        F.count("*").alias("events"),
+        F.sum(F.col("_copies") - 1).alias("redelivered"),
+        F.count_if(F.col("_delay") > late_after_seconds * MICROS).alias("late_events"),
+        F.count_if(F.col("_delay") < 0).alias("skewed_events"),
+        F.count_if("_unscored").alias("unscored_events"),
+    )
+    return per_film.groupBy("source").agg(
+        F.sum("events").alias("events"),
+        F.sum("redelivered").alias("redelivered"),
+        F.count("*").alias("films"),
+        F.sum("late_events").alias("late_events"),
+        F.sum("skewed_events").alias("skewed_events"),
+        F.sum("unscored_events").alias("unscored_events"),
+    )
+
+
 def snapshot_orphans(events: DataFrame, films: DataFrame) -> DataFrame:
     """Films with events but no catalogue row.
 

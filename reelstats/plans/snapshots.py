@@ -114,6 +114,26 @@ FROM d GROUP BY day
 """
 
 
+def crawl_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of each crawler channel: distinct events, redelivered copies, films, late (over an hour), skewed and unscored events."""
+    return snapshots.channel_stats(read_snapshots(spark, data_dir), 3600)
+
+
+CRAWL_CHANNEL_STATS_SQL = DEDUP_EVENTS_SQL + """,
+raw AS (SELECT source, count(*) AS n FROM film_snapshots GROUP BY source),
+per AS (
+  SELECT source, count(*) AS events, count(DISTINCT movie_id) + max(CASE WHEN movie_id IS NULL THEN 1 ELSE 0 END) AS films,
+         count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(crawled_at) > 3600000000) AS late_events,
+         count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(crawled_at) < 0) AS skewed_events,
+         count(*) FILTER (WHERE rating_score IS NULL OR CAST(rating_score AS VARCHAR) = 'nan') AS unscored_events
+  FROM ev GROUP BY source
+)
+SELECT per.source, per.events, raw.n - per.events AS redelivered, per.films,
+       per.late_events, per.skewed_events, per.unscored_events
+FROM per JOIN raw ON per.source IS NOT DISTINCT FROM raw.source
+"""
+
+
 def snapshot_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films crawled but missing from the catalogue."""
     return snapshots.snapshot_orphans(read_snapshots(spark, data_dir), read_films(spark, data_dir))
