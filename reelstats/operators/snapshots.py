@@ -177,6 +177,25 @@ def channel_stats(events: DataFrame, late_after_seconds: int = 3600) -> DataFram
     )
 
 
+def score_volatility(events: DataFrame, min_scored: int = 10) -> DataFrame:
+    """Films with at least ``min_scored`` scored crawls: mean, sample standard deviation, least and greatest score.
+
+    Every statistic is a mergeable aggregate, combined map-side, so a film
+    with a huge share of events costs one partial row per task.
+    """
+    scored = dedup_events(events).where(~is_missing("rating_score"))
+    stats = scored.groupBy("movie_id").agg(
+        F.count("*").alias("scored_crawls"),
+        F.avg("rating_score").alias("mean_score"),
+        F.stddev_samp("rating_score").alias("stddev_score"),
+        F.min("rating_score").alias("min_score"),
+        F.max("rating_score").alias("max_score"),
+    )
+    return stats.where(F.col("scored_crawls") >= min_scored).withColumn(
+        "score_range", round_half_up(F.col("max_score") - F.col("min_score"), 1)
+    )
+
+
 def snapshot_orphans(events: DataFrame, films: DataFrame) -> DataFrame:
     """Films with events but no catalogue row.
 

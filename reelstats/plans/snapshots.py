@@ -134,6 +134,20 @@ FROM per JOIN raw ON per.source IS NOT DISTINCT FROM raw.source
 """
 
 
+def score_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films with ten or more scored crawls and how much their observed score moves, to flag unstable ratings."""
+    return snapshots.score_volatility(read_snapshots(spark, data_dir), 10)
+
+
+SCORE_VOLATILITY_SQL = DEDUP_EVENTS_SQL + """
+SELECT movie_id, count(*) AS scored_crawls, avg(rating_score) AS mean_score,
+       stddev_samp(rating_score) AS stddev_score, min(rating_score) AS min_score, max(rating_score) AS max_score,
+       CAST(ROUND(CAST(max(rating_score) - min(rating_score) AS DECIMAL(28, 9)), 1) AS DOUBLE) AS score_range
+FROM ev WHERE rating_score IS NOT NULL AND NOT (CAST(rating_score AS VARCHAR) = 'nan')
+GROUP BY movie_id HAVING count(*) >= 10
+"""
+
+
 def snapshot_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films crawled but missing from the catalogue."""
     return snapshots.snapshot_orphans(read_snapshots(spark, data_dir), read_films(spark, data_dir))
