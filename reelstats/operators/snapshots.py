@@ -196,6 +196,25 @@ def score_volatility(events: DataFrame, min_scored: int = 10) -> DataFrame:
     )
 
 
+def source_disagreement(events: DataFrame) -> DataFrame:
+    """(Film, UTC day) pairs on which crawler channels ended the day on different scores.
+
+    Each channel's score of the day is its last present score that day; pairs
+    whose lowest and highest channel score differ (by 0.1 or more) are kept,
+    with the number of channels and the spread.  Both steps are aggregates
+    combined map-side.
+    """
+    scored = dedup_events(events).where(~is_missing("rating_score")).withColumn("day", utc_date("crawled_at"))
+    per_channel = scored.groupBy("movie_id", "day", "source").agg(F.max(_ordered("rating_score")).alias("_s"))
+    per_day = per_channel.groupBy("movie_id", "day").agg(
+        F.count("*").alias("channels"),
+        F.min("_s.v").alias("low_score"),
+        F.max("_s.v").alias("high_score"),
+    )
+    spread = round_half_up(F.col("high_score") - F.col("low_score"), 1)
+    return per_day.withColumn("spread", spread).where(F.col("spread") > 0)
+
+
 def snapshot_orphans(events: DataFrame, films: DataFrame) -> DataFrame:
     """Films with events but no catalogue row.
 

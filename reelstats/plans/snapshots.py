@@ -148,6 +148,23 @@ GROUP BY movie_id HAVING count(*) >= 10
 """
 
 
+def source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film-days on which crawler channels saw different scores, to find a channel that misreads pages."""
+    return snapshots.source_disagreement(read_snapshots(spark, data_dir))
+
+
+SOURCE_DISAGREEMENT_SQL = DEDUP_EVENTS_SQL + """,
+s AS (SELECT movie_id, CAST(crawled_at AS DATE) AS day, source,
+             arg_max(rating_score, (crawled_at, snapshot_id)) AS score
+      FROM ev WHERE rating_score IS NOT NULL AND NOT (CAST(rating_score AS VARCHAR) = 'nan')
+      GROUP BY movie_id, CAST(crawled_at AS DATE), source)
+SELECT * FROM (
+  SELECT movie_id, day, count(*) AS channels, min(score) AS low_score, max(score) AS high_score,
+         CAST(ROUND(CAST(max(score) - min(score) AS DECIMAL(28, 9)), 1) AS DOUBLE) AS spread
+  FROM s GROUP BY movie_id, day) WHERE spread > 0
+"""
+
+
 def snapshot_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films crawled but missing from the catalogue."""
     return snapshots.snapshot_orphans(read_snapshots(spark, data_dir), read_films(spark, data_dir))

@@ -24,6 +24,7 @@ CASES = [
     (snapshots.snapshot_orphans, snapshots.SNAPSHOT_ORPHANS_SQL),
     (snapshots.crawl_channel_stats, snapshots.CRAWL_CHANNEL_STATS_SQL),
     (snapshots.score_volatility, snapshots.SCORE_VOLATILITY_SQL),
+    (snapshots.source_disagreement, snapshots.SOURCE_DISAGREEMENT_SQL),
     (snapshots.score_change_events, snapshots.SCORE_CHANGE_EVENTS_SQL),
     (snapshots.refreshed_catalog, snapshots.CATALOG_REFRESH_FROM_SNAPSHOTS_SQL),
     (snapshots.catalog_refresh_from_snapshots, snapshots.CATALOG_REFRESH_FROM_SNAPSHOTS_SQL),
