@@ -13,6 +13,7 @@ the corpus, and gets the sums back in the same order.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,20 @@ DELETED = 8
 EM_STEPS = 50
 #: Resolution of the probabilities that the weights are learned from: steps per factor of ten, and steps.
 STEPS, RANGE = 10, 100
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 1_000_000
 _END = np.uint64(xxhash.xxh64_intdigest(b""))
 
 
+def pack(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second bytes and so on: Spark compresses ascending keys and small counts much better so."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 class Hashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHE_ENTRIES:
@@ -66,7 +77,7 @@ def tokens_of(texts: list[bytes], train: np.ndarray) -> Tokens:
     flat = np.full(sizes.sum(), _END, np.uint64)
     inside = np.ones(len(flat), bool)
     inside[np.cumsum(sizes) - 1] = False
-    flat[inside] = np.fromiter((h for w in split for h in map(_hashes.__getitem__, w)), np.uint64, int(inside.sum()))
+    flat[inside] = np.fromiter(map(_hashes.__getitem__, chain.from_iterable(split)), np.uint64, int(inside.sum()))
     before = np.concatenate([[_END], flat[:-1]])
     pair = (before * np.uint64(0x9E3779B97F4A7C15)) ^ flat
     pair = (pair ^ (pair >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -88,7 +99,7 @@ def _requests(shards: int):
         columns = []
         for keys, counts in ((found.words, found.word_counts), (found.pairs, found.pair_counts)):
             at = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-            columns += [[x[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)] for x in (keys, counts)]
+            columns += [[pack(x[a:b]) for a, b in zip(at, at[1:], strict=False)] for x in (keys, counts)]
         chunk = table["chunk"][0].as_py()
         rows = pa.table({"shard": pa.array(range(shards), pa.int32()), "chunk": pa.array([chunk] * shards, pa.int32()), **{n: pa.array(c, pa.binary()) for n, c in zip(("words", "word_counts", "pairs", "pair_counts"), columns, strict=True)}})
         return rows.filter(pa.array([bool(w or p) for w, p in zip(columns[0], columns[2], strict=True)]))
@@ -100,14 +111,14 @@ def _answers(table: pa.Table) -> pa.Table:
     """Sums over all chunks, in the order in which each chunk asked."""
     out, known, tokens = [], 0, 0
     for name in ("word", "pair"):
-        parts = [np.frombuffer(x, np.uint64) for x in table[f"{name}s"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table[f"{name}_counts"].to_pylist()])
+        parts = [unpack(x, np.uint64) for x in table[f"{name}s"].to_pylist()]
+        counts = np.concatenate([unpack(x, np.uint32) for x in table[f"{name}_counts"].to_pylist()])
         keys, at = np.unique(np.concatenate(parts), return_inverse=True)
         sums = np.bincount(at, counts, len(keys)).astype(np.uint64)
         if name == "word":
             known, tokens = int((sums > 0).sum()), int(sums.sum())
         ends = np.cumsum([len(p) for p in parts])[:-1]
-        out.append(pa.array([x.tobytes() for x in np.split(sums[at], ends)], pa.binary()))
+        out.append(pa.array([pack(x) for x in np.split(sums[at], ends)], pa.binary()))
     rest = [0] * (table.num_rows - 1)
     # The shard's totals stand on its first row only, so that they can be summed.
     return pa.table({"chunk": table["chunk"], "shard": table["shard"], "word_sums": out[0], "pair_sums": out[1], "known": pa.array([known, *rest], pa.int64()), "tokens": pa.array([tokens, *rest], pa.int64())})
@@ -115,7 +126,7 @@ def _answers(table: pa.Table) -> pa.Table:
 
 def _sums(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     answers = answers.sort_by("shard")
-    return tuple(np.frombuffer(b"".join(answers[f"{n}_sums"].to_pylist()), np.uint64).astype(np.float64) for n in ("word", "pair"))
+    return tuple(np.concatenate([unpack(x, np.uint64) for x in answers[f"{n}_sums"].to_pylist()]).astype(np.float64) for n in ("word", "pair"))
 
 
 def _estimates(t: Tokens, words: np.ndarray, pairs: np.ndarray, total: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
