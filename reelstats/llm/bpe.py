@@ -21,7 +21,9 @@ from reelstats.llm.pretokens import cut
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pre-tokens kept per Python worker before the cache starts afresh; about 200 bytes each.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 1_500_000
+#: Text that is encoded at once.
+ENCODED_BYTES = 8 << 20
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -75,34 +77,53 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class PackedIds(dict):
-    """Pre-token to its ids as packed bytes, computed at the first lookup."""
+    """Pre-tokens and their ids as packed bytes, computed when they are first asked for."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
 
-    def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode()
-        ids = merge(raw, self.ranks) if len(raw) < 200 else merge_long(raw, self.ranks)
-        packed = np.array(ids, "<u4").tobytes()
-        if len(raw) < 200:
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
-            self[piece] = packed
-        return packed
+    def compute(self, pieces: list[bytes]) -> list[list[int]]:
+        return [merge(p, self.ranks) if len(p) < 200 else merge_long(p, self.ranks) for p in pieces]
+
+    def of(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of distinct pre-tokens."""
+        missing = [p for p in pieces if p not in self]
+        new = {p: np.array(ids, "<u4").tobytes() for p, ids in zip(missing, self.compute(missing), strict=True)}
+        found = [new[p] if p in new else self[p] for p in pieces]
+        if len(self) + len(new) > CACHE_ENTRIES:
+            self.clear()
+        self.update((p, ids) for p, ids in new.items() if len(p) < 200)
+        return found
 
 
 _caches: dict[int, PackedIds] = {}
 
 
-def encode_texts(texts: list[str], cache: dict[str, bytes]) -> tuple[list[bytes], list[bytes]]:
-    """Packed ids of each text, and the packed character offsets of its pre-tokens."""
+def packed_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose entries are the stretches of ``values`` between ``bounds``."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def encode_texts(texts: list[str], cache: PackedIds) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all texts and where each text's begin; character offsets of pre-tokens and where each text's begin.
+
+    Equal pre-tokens of all texts are found first, so each is looked up once.
+    """
     joined, starts, begins = cut(texts)
-    bounds = [*starts.tolist(), len(joined)]
-    packed = list(map(cache.__getitem__, [joined[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]))
-    at = np.searchsorted(starts, begins).tolist()
-    ids = [b"".join(packed[a:b]) for a, b in zip(at, at[1:], strict=False)]
-    offsets = [(starts[a:b] - begins[k]).astype("<u4").tobytes() for k, (a, b) in enumerate(zip(at, at[1:], strict=False))]
-    return ids, offsets
+    data = joined.encode()
+    at = starts if joined.isascii() else np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)[starts]
+    pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(np.append(at, len(data)).astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
+    packed = cache.of(pieces.dictionary.to_pylist())
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    known = np.frombuffer(b"".join(packed), "<u4")
+    place = pieces.indices.to_numpy()
+    counts = sizes[place]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    # The ids of each pre-token are consecutive both in ``known`` and in the result.
+    ids = known[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[place] - ends[:-1], counts)]
+    first = np.searchsorted(starts, begins)
+    offsets = (starts - np.repeat(begins[:-1], np.diff(first))).astype("<u4")
+    return ids, ends[first], offsets, first
 
 
 def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,9 +142,9 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
         if (key := hash(content)) not in _caches:
             _caches.clear()
             _caches[key] = PackedIds(read_ranks(content))
-        for batch in slices(batches):
-            ids, offsets = encode_texts(texts_of(batch.column(1)), _caches[key])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(offsets, pa.binary())], ["id", "ids", "offsets"])
+        for batch in slices(batches, ENCODED_BYTES):
+            ids, id_bounds, offsets, offset_bounds = encode_texts(texts_of(batch.column(1)), _caches[key])
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed_column(ids, id_bounds), packed_column(offsets, offset_bounds)], ["id", "ids", "offsets"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

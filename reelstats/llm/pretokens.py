@@ -43,8 +43,8 @@ def _step(state: int, symbol: int) -> tuple[int, bool]:
 
 
 @functools.cache
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Code point classes; compositions of functions; their constant value or -1; functions of symbols; starts."""
+def _tables() -> tuple[np.ndarray, bytes, bytes, bytes, bytes, bytes, int]:
+    """Classes of code points, and byte tables: classes below 256, functions of symbols, compositions, constants, starts; the number of functions."""
     classes = np.full(0x110000, OTHER, np.uint8)
     for c in range(0x110000):
         kind = unicodedata.category(chr(c))[0]
@@ -58,10 +58,16 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarra
     for f in found:  # grows while it is read: the closure under composition with one more symbol
         found += [h for g in single if (h := tuple(g[s] for s in f)) not in found]
     number = {f: i for i, f in enumerate(found)}
-    compose = np.array([[number.get(tuple(g[s] for s in f), 0) for g in found] for f in found], np.uint8)
-    constant = np.array([f[0] if len(set(f)) == 1 else -1 for f in found], np.int8)
-    starts = np.array([[_step(s, x)[1] for x in range(8)] for s in range(8)])
-    return classes, compose, constant, np.array([number[f] for f in single], np.uint8), starts
+    compose = [number.get(tuple(g[s] for s in f), 0) for f in found for g in found]
+    constant = [f[0] if len(set(f)) == 1 else 255 for f in found]
+    starts = [_step(s, x)[1] for s in range(8) for x in range(8)]
+    full = [bytes(t) + bytes(256 - len(t)) for t in ([number[f] for f in single], compose, constant, starts)]
+    return classes, classes[:256].tobytes(), *full, len(found)
+
+
+def _look_up(values: np.ndarray, table: bytes) -> np.ndarray:
+    """``table[values]`` for arrays of bytes, without widening them."""
+    return np.frombuffer(bytearray(values.tobytes().translate(table)), np.uint8)
 
 
 def cut(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
@@ -69,7 +75,7 @@ def cut(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
 
     A text never shares a pre-token with the next one; an empty text has none.
     """
-    classes, compose, constant, functions, is_start = _tables()
+    classes, latin, functions, compose, constant, is_start, size = _tables()
     joined = "".join(texts)
     begins = np.zeros(len(texts) + 1, np.int64)
     np.cumsum([len(t) for t in texts], out=begins[1:])
@@ -77,7 +83,9 @@ def cut(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
     if not n:
         return joined, np.zeros(0, np.int64), begins
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    symbols = classes[points]
+    symbols = _look_up(points.astype(np.uint8), latin)
+    if not joined.isascii() and len(wide := np.flatnonzero(points > 255)):
+        symbols[wide] = classes[points[wide]]
     last = np.zeros(n, bool)
     last[begins[1:][begins[1:] > 0] - 1] = True
     # White space directly before other text of the same document stands alone or joins it.
@@ -90,12 +98,14 @@ def cut(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
             symbols[i] = SHORT
         elif i + 2 < end and joined[i + 1 : i + 3] in LONG_ENDINGS:
             symbols[i] = LONG
-    first = np.zeros(n, np.uint8)
-    first[begins[:-1][begins[:-1] < n]] = 8
-    prefix, reach = functions[symbols + first], 1
-    while reach < n and constant[prefix].min() < 0:
-        prefix[reach:] = compose[prefix[:-reach], prefix[reach:]]
+    first = begins[:-1][begins[:-1] < n]
+    own = symbols.copy()
+    own[first] += 8
+    prefix, reach = _look_up(own, functions), 1
+    while (state := _look_up(prefix, constant)).max() == 255 and reach < n:
+        prefix[reach:] = _look_up(prefix[:-reach] * np.uint8(size) + prefix[reach:], compose)
         reach *= 2
-    before = np.zeros(n, np.int8)
-    before[1:] = constant[prefix[:-1]]
-    return joined, np.flatnonzero(is_start[before, symbols] | (first > 0)), begins
+    start = np.zeros(n, np.uint8)
+    start[1:] = _look_up(state[:-1] * np.uint8(8) + symbols[1:], is_start)
+    start[first] = 1
+    return joined, np.flatnonzero(start), begins

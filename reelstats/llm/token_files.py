@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.bpe import CACHE_ENTRIES, encode_texts
+from reelstats.llm.bpe import ENCODED_BYTES, PackedIds, encode_texts
 from reelstats.llm.common import read_table, slices, texts_of, tokenizer_file
 from reelstats.workspace import new_run_dir
 
@@ -31,8 +31,8 @@ ORC_OPTIONS = {
 }
 
 
-class LibraryIds(dict):
-    """Pre-token to its packed ids, encoded by the ``tokenizers`` library at the first lookup."""
+class LibraryIds(PackedIds):
+    """Pre-tokens and their packed ids, encoded by the ``tokenizers`` library when they are first asked for."""
 
     def __init__(self, content: bytes):
         from tokenizers import Tokenizer
@@ -40,13 +40,8 @@ class LibraryIds(dict):
         self.tokenizer = Tokenizer.from_str(content.decode())
         self.tokenizer.encode_special_tokens = True
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        packed = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) < 200:
-            self[piece] = packed
-        return packed
+    def compute(self, pieces: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
 
 
 _caches: dict[int, LibraryIds] = {}
@@ -67,12 +62,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: bytes, end_id: int = END
         if (key := hash(content)) not in _caches:
             _caches.clear()
             _caches[key] = LibraryIds(content)
-        start, end = 0, np.array([end_id], "<u4").tobytes()
-        for batch in slices(batches):
-            ids, _ = encode_texts(texts_of(batch.column(1)), _caches[key])
-            bounds = np.cumsum([0, *[len(x) // 4 + 1 for x in ids]])
-            values = pa.array(np.frombuffer(b"".join([x + end for x in ids]), np.int32))
-            arrays = [batch.column(0), pa.array(start + bounds[:-1]), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)]
+        start = 0
+        for batch in slices(batches, ENCODED_BYTES):
+            ids, bounds, *_ = encode_texts(texts_of(batch.column(1)), _caches[key])
+            ids = np.insert(ids, bounds[1:], end_id).astype(np.int32)
+            bounds = bounds + np.arange(len(bounds))
+            arrays = [batch.column(0), pa.array(start + bounds[:-1]), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))]
             start += int(bounds[-1])
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "file_start", "n_tokens", "ids"])
 
