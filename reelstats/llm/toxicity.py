@@ -117,25 +117,30 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> tuple[np.ndarray, float]:
     """A model from the labelled documents in ``labels`` (``doc_id`` and a 0/1 column).
 
-    The executors turn the sampled texts into n-gram bags, whose size does not
-    depend on the length of a text; the driver gets only those.  Rows with other
-    labels are ignored.
+    All tasks turn sampled texts into n-gram bags, whose size does not depend on
+    the length of a text; one task trains on those, and the driver gets only the
+    model.  Rows with other labels are ignored.
     """
+    counts = {r["label"]: r["count"] for r in labels.groupBy(F.col(label_col).cast("int").alias("label")).count().collect() if r["label"] in (0, 1)}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [features(t) for t in bytes_of(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x, _ in found], pa.binary()), pa.array([w.tobytes() for _, w in found], pa.binary()), batch.column(1)], ["slots", "weights", "label"])
 
-    counts = {r["label"]: r["count"] for r in labels.groupBy(F.col(label_col).cast("int").alias("label")).count().collect() if r["label"] in (0, 1)}
-    sample = labelled_sample(docs, labels, label_col, per_class).mapInArrow(run, "slots binary, weights binary, label int")
-    rows = [(np.frombuffer(r["slots"], np.int32), np.frombuffer(r["weights"], np.float32), r["label"]) for r in sample.collect()]
-    rows.sort(key=lambda r: (r[2], r[0].tobytes(), r[1].tobytes()))  # the order in which tasks end does not matter
-    # Each class weighs as much as it does among all labels.
-    sampled = Counter(r[2] for r in rows)
-    weights = [counts.get(k, 0) / max(1, sampled[k]) for k in (0, 1)]
-    mean = sum(weights[r[2]] for r in rows) / max(1, len(rows)) or 1.0
-    return train(rows, (weights[0] / mean, weights[1] / mean))
+    def model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(np.frombuffer(s, np.int32), np.frombuffer(w, np.float32), y) for b in batches for s, w, y in zip(*(c.to_pylist() for c in b.columns), strict=True)]
+        rows.sort(key=lambda r: (r[2], r[0].tobytes()[:400], r[1].tobytes()[:400]))  # the order in which tasks end does not matter
+        # Each class weighs as much as it does among all labels.
+        sampled = Counter(r[2] for r in rows)
+        weights = [counts.get(k, 0) / max(1, sampled[k]) for k in (0, 1)]
+        mean = sum(weights[r[2]] for r in rows) / max(1, len(rows)) or 1.0
+        odds, bias = train(rows, (weights[0] / mean, weights[1] / mean))
+        yield pa.RecordBatch.from_arrays([pa.array([odds.tobytes()], pa.binary()), pa.array([bias])], ["odds", "bias"])
+
+    sample = labelled_sample(docs, labels, label_col, per_class).mapInArrow(bags, "slots binary, weights binary, label int")
+    found = sample.repartition(1).mapInArrow(model, "odds binary, bias double").collect()
+    return (np.frombuffer(found[0]["odds"], np.float32), found[0]["bias"]) if found else train([])
 
 
 def scorer(model: tuple[np.ndarray, float]) -> Callable[[list[bytes]], np.ndarray]:
