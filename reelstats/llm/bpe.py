@@ -21,9 +21,9 @@ from reelstats.llm.pretokens import cut
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pre-tokens kept per Python worker before the cache starts afresh; about 200 bytes each.
-CACHE_ENTRIES = 1_500_000
+CACHE_ENTRIES = 1_000_000
 #: Text that is encoded at once.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:

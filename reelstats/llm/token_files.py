@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,9 @@ class LibraryIds(PackedIds):
         self.tokenizer.encode_special_tokens = True
 
     def compute(self, pieces: list[bytes]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
+        # The library's results are large, so few are held at once.
+        parts = ([p.decode() for p in part] for part in batched(pieces, 2000))
+        return [e.ids for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
 
 _caches: dict[int, LibraryIds] = {}
