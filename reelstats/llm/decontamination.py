@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import bytes_of, read_table, slices
+from reelstats.llm.common import bytes_of, keep_rows, read_table, slices
 
 WINDOW, STRIDE = 32, 8
 #: Dimensions of the latent space.
@@ -156,7 +156,7 @@ def search(texts: list[bytes], index: Index) -> list[tuple[int, int, float, floa
     near = np.flatnonzero(known[last] - known[first] >= CANDIDATE**2 * total)
     found: dict[tuple[int, int], tuple[float, float]] = {}
     for part in np.array_split(near, -(-len(near) // 256) or 1):
-        point = np.array([index.weights[ids[a:b]] @ (index.basis[ids[a:b]] * (ids[a:b] > 0)[:, None]) for a, b in zip(first[part], last[part], strict=True)]).reshape(len(part), -1)
+        point = np.array([index.weights[ids[a:b]] @ (index.basis[ids[a:b]] * (ids[a:b] > 0)[:, None]) for a, b in zip(first[part], last[part], strict=True)]).reshape(len(part), index.basis.shape[1])
         cosine = point @ index.points.T / np.sqrt(total[part])[:, None] if len(part) else np.zeros((0, 1))
         for i, j in zip(*np.nonzero(cosine >= CANDIDATE), strict=True):
             text, passage = int(of[part[i]]), index.passages[j]
@@ -208,17 +208,16 @@ def matches(docs: DataFrame, benchmark: DataFrame, answer_col: str | None = None
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, answer_col: str | None = None) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark passage, with all their columns."""
-    at, schema = docs.columns.index("text"), docs.schema
+    at = docs.columns.index("text")
     for index in _indexes(docs, benchmark, answer_col):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
-                kept = np.ones(batch.num_rows, bool)
-                kept[[text for text, *_ in search(bytes_of(batch.column(at)), shared.value)]] = False
-                yield batch.filter(pa.array(kept))
+        def clean(batch: pa.RecordBatch, shared=shared) -> np.ndarray:
+            kept = np.ones(batch.num_rows, bool)
+            kept[[text for text, *_ in search(bytes_of(batch.column(at)), shared.value)]] = False
+            return kept
 
-        docs = docs.mapInArrow(run, schema)
+        docs = keep_rows(docs, clean)
     return docs
 
 

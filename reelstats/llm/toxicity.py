@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.common import bytes_of, id_bucket, read_table, slices
+from reelstats.llm.common import bytes_of, id_bucket, keep_rows, read_table, slices
 
 #: Slots for hashed n-grams, and the lengths (in bytes, with word marks) that are used.
 BUCKETS, SIZES = 1 << 16, (3, 4, 5)
 DIMENSIONS, EPOCHS, BATCH, RATE, DECAY = 8, 8, 64, 0.05, 3e-2
+#: Small samples are gone through more often, to make this many updates.
+LEAST_UPDATES = 400
 #: The most labelled documents of each class that a model is fitted on.
 SAMPLE_PER_CLASS = 3000
 #: Averages of n-grams are small numbers; they are scaled up before the softmax.
@@ -75,9 +77,10 @@ def train(rows: list[tuple[np.ndarray, np.ndarray, int]], weights: tuple[float,
     bias[:] = np.log(share / share.sum())
     seen, seen_out = np.full_like(embed, 1e-6), np.full_like(out, 1e-6)
     rows = [(s, v, y) if len(s) else (np.zeros(1, np.int32), np.zeros(1, np.float32), y) for s, v, y in rows]
-    for epoch in range(EPOCHS):
+    epochs = max(EPOCHS, LEAST_UPDATES * BATCH // len(rows))
+    for epoch in range(epochs):
         order = random.permutation(len(rows))
-        rate = RATE * (1 - epoch / EPOCHS)
+        rate = RATE * (1 - epoch / epochs)
         for batch in np.array_split(order, -(-len(order) // BATCH)):
             sizes = [len(rows[i][0]) for i in batch]
             slots = np.concatenate([rows[i][0] for i in batch])
@@ -143,9 +146,14 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_class:
     return (np.frombuffer(found[0]["odds"], np.float32), found[0]["bias"]) if found else train([])
 
 
+_scorers: dict[int, Callable[[list[bytes]], np.ndarray]] = {}
+
+
 def scorer(model: tuple[np.ndarray, float]) -> Callable[[list[bytes]], np.ndarray]:
-    """A function from texts to chances of class 1.  It remembers what each word adds."""
+    """A function from texts to chances of class 1.  It remembers what each word adds, for as long as the model is in use."""
     odds, bias = model
+    if found := _scorers.get(key := hash((odds.tobytes(), bias))):
+        return found
 
     class Words(dict):
         def __missing__(self, word: bytes) -> float:
@@ -161,6 +169,8 @@ def scorer(model: tuple[np.ndarray, float]) -> Callable[[list[bytes]], np.ndarra
         logits = [bias + sum(map(known.__getitem__, words := set(words_of(t)))) / (len(words) + SMOOTHING) for t in texts]
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
+    _scorers.clear()
+    _scorers[key] = score
     return score
 
 
@@ -171,30 +181,24 @@ def with_score(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str =
     documents that the model expects.  Rows never affect each other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one number per n-gram slot: 256 kB
-    kept = [c for c in docs.columns if c != score_col]
-    rows = docs.select(*kept)
-    schema = T.StructType([*rows.schema.fields, T.StructField(score_col, T.DoubleType())])
+    rows = docs.drop(score_col)
+    at = rows.columns.index(text_col)
+    numbered = rows.toDF(*[f"_{i}" for i in range(len(rows.columns))])
+    schema = T.StructType([*numbered.schema.fields, T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = scorer(shared.value)
         for batch in slices(batches):
-            found = score(bytes_of(batch.column(kept.index(text_col))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score(bytes_of(batch.column(at))), pa.float64())], names=schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return numbered.mapInArrow(run, schema).toDF(*rows.columns, score_col)
 
 
 def drop_toxic(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text_col)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = scorer(shared.value)
-        for batch in slices(batches):
-            yield batch.filter(pa.array(score(bytes_of(batch.column(at))) < threshold))
-
-    return docs.mapInArrow(run, docs.schema)
+    return keep_rows(docs, lambda batch: scorer(shared.value)(bytes_of(batch.column(at))) < threshold)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
