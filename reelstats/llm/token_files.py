@@ -7,6 +7,7 @@ large corpus without scanning the rest.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from itertools import batched
@@ -36,6 +37,8 @@ class LibraryIds(PackedIds):
     """Pre-tokens and their packed ids, encoded by the ``tokenizers`` library when they are first asked for."""
 
     def __init__(self, content: bytes):
+        # Spark runs a worker on each core; the library's own threads would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content.decode())
