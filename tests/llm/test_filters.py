@@ -19,9 +19,9 @@ def test_toxicity_on_held_out_texts_and_new_spellings(spark, odd_docs, no_docs):
         words = sentence(i).split()
         return " ".join([*words, *([pick.choice(["grobbelig", "snarkvol", "vuilbek"])] * 2 if toxic else [])])
 
-    docs = frame(spark, [text(i, i % 3 == 0) for i in range(600)])
+    docs = frame(spark, [text(i, i % 3 == 0) for i in range(900)])
     labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
-    model = toxicity.fit(docs, labels, per_class=150)
+    model = toxicity.fit(docs, labels, per_class=300)
     score = toxicity.scorer(model)
     new = [text(1000 + i, i % 2 == 0).encode() for i in range(200)]
     assert np.mean((score(new) >= 0.5) == (np.arange(200) % 2 == 0)) > 0.95
