@@ -20,8 +20,6 @@ from reelstats.llm.common import read_table, slices, texts_of, tokenizer_file
 from reelstats.llm.pretokens import cut
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Pre-tokens kept per Python worker before the cache starts afresh; about 200 bytes each.
-CACHE_ENTRIES = 1_000_000
 #: Text that is encoded at once.
 ENCODED_BYTES = 4 << 20
 
@@ -79,6 +77,9 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class PackedIds(dict):
     """Pre-tokens and their ids as packed bytes, computed when they are first asked for."""
 
+    #: Entries kept before the cache starts afresh, at about 200 bytes each.
+    most = 400_000
+
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
 
@@ -90,7 +91,7 @@ class PackedIds(dict):
         missing = [p for p in pieces if p not in self]
         new = {p: np.array(ids, "<u4").tobytes() for p, ids in zip(missing, self.compute(missing), strict=True)}
         found = [new[p] if p in new else self[p] for p in pieces]
-        if len(self) + len(new) > CACHE_ENTRIES:
+        if len(self) + len(new) > self.most:
             self.clear()
         self.update((p, ids) for p, ids in new.items() if len(p) < 200)
         return found

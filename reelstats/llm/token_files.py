@@ -36,6 +36,8 @@ ORC_OPTIONS = {
 class LibraryIds(PackedIds):
     """Pre-tokens and their packed ids, encoded by the ``tokenizers`` library when they are first asked for."""
 
+    most = 1_000_000
+
     def __init__(self, content: bytes):
         # Spark runs a worker on each core; the library's own threads would only add memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -32,7 +32,7 @@ SAMPLE_PER_CLASS = 3000
 SCALE = 200.0
 #: Empty words that join every average, so that a text of few words needs stronger evidence.
 SMOOTHING = 8
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 200_000
 
 # Upper-case ASCII letters become lower case; punctuation and controls separate words.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
