@@ -24,7 +24,7 @@ FEATURES = ("year_norm", "rating_count_pos")
 LABEL = "rating_score"
 SPLIT_SEED = 42
 TRAIN_FRACTION = 0.8
-# Partitions of the training rows; fixing them fixes what the forest sees.
+# The least partitions of the training rows; fixing them fixes what the forest sees.
 FIT_PARTITIONS = 8
 
 
@@ -113,8 +113,9 @@ def forest(num_trees: int = 50, max_depth: int = 10, seed: int = 42) -> RandomFo
     )
 
 
-def pinned_layout(train: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Training rows in a fixed partitioning and order, so bootstrap fits repeat."""
+def pinned_layout(train: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
+    """Training rows in a partitioning and order that follow from the rows alone, so bootstrap fits repeat."""
+    partitions = max(FIT_PARTITIONS, -(-train.count() // rows_per_partition))
     return train.repartition(partitions, "movie_id").sortWithinPartitions("movie_id", "crawled_at", LABEL)
 
 

@@ -54,17 +54,15 @@ def decade_trend(cleaned: DataFrame, start: int = 1950, stop: int = 2026) -> Dat
     )
 
 
-def runtime_by_decade(cleaned: DataFrame, start: int = 1950, stop: int = 2026, max_minutes: int = 360) -> DataFrame:
-    """Per decade of ``start <= year < stop``: rows with a plausible running time, its mean and median.
+def runtime_by_decade(cleaned: DataFrame, start: int = 1950, stop: int = 2026) -> DataFrame:
+    """Per decade of ``start <= year < stop``: rows with a running time of a minute or more, its mean and median.
 
-    Running times outside 1..``max_minutes`` (zero, and parse errors of many
-    hundreds of minutes) are left out.  The median is exact without sorting a
+    The median is exact without sorting a
     decade's rows in one task: rows are first counted per (decade, minutes),
-    an aggregate combined map-side with at most ``max_minutes`` groups per
-    decade, and the middle values are read from running counts over that small
+    an aggregate combined map-side with few groups per decade, and the middle values are read from running counts over that small
     table.  For an even count the median is the mean of the two middle values.
     """
-    rows = _decade_rows(cleaned, start, stop).where(F.col("runtime_min").between(1, max_minutes))
+    rows = _decade_rows(cleaned, start, stop).where(F.col("runtime_min") >= 1)
     counts = rows.groupBy("decade", "runtime_min").agg(F.count("*").alias("_n"))
     upto = Window.partitionBy("decade").orderBy("runtime_min").rowsBetween(Window.unboundedPreceding, 0)
     runs = counts.select(

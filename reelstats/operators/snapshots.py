@@ -83,7 +83,8 @@ def daily_score_history(events: DataFrame) -> DataFrame:
 
 def vote_growth(events: DataFrame) -> DataFrame:
     """Per film: vote count at the first and last crawl that saw one, and the change."""
-    ev = dedup_events(events).where(F.col("rating_count").isNotNull())
+    # Copies of an event change neither the first nor the last value.
+    ev = events.where(F.col("rating_count").isNotNull())
     per_film = ev.groupBy("movie_id").agg(
         F.min(_ordered("rating_count")).alias("_f"), F.max(_ordered("rating_count")).alias("_l")
     )
@@ -204,7 +205,8 @@ def source_disagreement(events: DataFrame) -> DataFrame:
     with the number of channels and the spread.  Both steps are aggregates
     combined map-side.
     """
-    scored = dedup_events(events).where(~is_missing("rating_score")).withColumn("day", utc_date("crawled_at"))
+    # Copies of an event change neither its day's last score nor the extremes.
+    scored = events.where(~is_missing("rating_score")).withColumn("day", utc_date("crawled_at"))
     per_channel = scored.groupBy("movie_id", "day", "source").agg(F.max(_ordered("rating_score")).alias("_s"))
     per_day = per_channel.groupBy("movie_id", "day").agg(
         F.count("*").alias("channels"),

@@ -370,7 +370,7 @@ GROUP BY a.genre, b.genre
 
 
 def runtime_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per decade 1950-2025: rows with a running time of 1 to 360 minutes, its mean and exact median."""
+    """Per decade 1950-2025: rows with a known running time, its mean and exact median."""
     return reports.runtime_by_decade(cleaned_catalog(spark, data_dir)).orderBy("decade")
 
 
@@ -380,7 +380,7 @@ SELECT CAST(CAST(floor(year / 10) * 10 AS INTEGER) AS VARCHAR) || 's' AS decade,
        avg(runtime_min) AS avg_runtime,
        CAST(median(runtime_min) AS DOUBLE) AS median_runtime
 FROM cleaned
-WHERE year >= 1950 AND year < 2026 AND runtime_min BETWEEN 1 AND 360
+WHERE year >= 1950 AND year < 2026 AND runtime_min >= 1
 GROUP BY 1 ORDER BY 1
 """
 

@@ -125,7 +125,7 @@ STANDARDIZED_FEATURES_SQL = FEATURES_SQL + "SELECT * FROM std"
 
 def _fit_linear(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
     feats = feature_rows(spark, data_dir)
-    model = ml.fit(ml.pinned_layout(ml.fit_rows(feats)), ml.ridge(0.01, 50))
+    model = ml.fit(ml.fit_rows(feats), ml.ridge(0.01, 50))
     return model, feats
 
 
@@ -207,7 +207,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, model_dir: str | Non
     path = model_dir or new_run_dir(spark, "ridge_model")
     model.write().save(path)
     fresh = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(fresh).load(path)
     feats = feature_rows(fresh, data_dir)
     return ml.predict(loaded, feats, ["movie_id", "crawled_at", "split"])
 

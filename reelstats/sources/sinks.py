@@ -28,10 +28,12 @@ def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds data.  A marker file is no proof: clusters may not write one, and a crash may come before it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return any(n.startswith(f"{BUCKET_COL}=") or n[0] not in "_." for n in names)
 
 
 def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
