@@ -49,10 +49,14 @@ def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iter
             yield batch.slice(start, step)
 
 
-def keep_rows(docs: DataFrame, decide: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """The rows of ``docs`` for which ``decide`` says so, with all their columns, whatever those are called."""
+def keep_rows(docs: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], np.ndarray]]) -> DataFrame:
+    """The rows of ``docs`` that are to stay, with all their columns, whatever those are called.
+
+    ``start`` is called once in each task and returns the function that decides on batches of rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decide = start()
         for batch in slices(batches):
             yield batch.filter(pa.array(decide(batch)))
 

@@ -217,7 +217,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, answer_col: str | N
             kept[[text for text, *_ in search(bytes_of(batch.column(at)), shared.value)]] = False
             return kept
 
-        docs = keep_rows(docs, clean)
+        docs = keep_rows(docs, lambda clean=clean: clean)
     return docs
 
 

@@ -146,14 +146,9 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_class:
     return (np.frombuffer(found[0]["odds"], np.float32), found[0]["bias"]) if found else train([])
 
 
-_scorers: dict[int, Callable[[list[bytes]], np.ndarray]] = {}
-
-
 def scorer(model: tuple[np.ndarray, float]) -> Callable[[list[bytes]], np.ndarray]:
-    """A function from texts to chances of class 1.  It remembers what each word adds, for as long as the model is in use."""
+    """A function from texts to chances of class 1.  It remembers what each word adds."""
     odds, bias = model
-    if found := _scorers.get(key := hash((odds.tobytes(), bias))):
-        return found
 
     class Words(dict):
         def __missing__(self, word: bytes) -> float:
@@ -169,8 +164,6 @@ def scorer(model: tuple[np.ndarray, float]) -> Callable[[list[bytes]], np.ndarra
         logits = [bias + sum(map(known.__getitem__, words := set(words_of(t)))) / (len(words) + SMOOTHING) for t in texts]
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
-    _scorers.clear()
-    _scorers[key] = score
     return score
 
 
@@ -198,7 +191,12 @@ def drop_toxic(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str =
     """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text_col)
-    return keep_rows(docs, lambda batch: scorer(shared.value)(bytes_of(batch.column(at))) < threshold)
+
+    def start() -> Callable[[pa.RecordBatch], np.ndarray]:
+        score = scorer(shared.value)
+        return lambda batch: score(bytes_of(batch.column(at))) < threshold
+
+    return keep_rows(docs, start)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
