@@ -100,13 +100,13 @@ def vote_growth(events: DataFrame) -> DataFrame:
 
 def score_movers(events: DataFrame, min_change: float = 0.5) -> DataFrame:
     """Films whose first and last present scores differ by at least ``min_change`` (rounded to 0.1)."""
-    ev = dedup_events(events).where(~is_missing("rating_score"))
+    # Copies of an event change neither the first nor the last one.
+    ev = events.where(~is_missing("rating_score"))
     per_film = ev.groupBy("movie_id").agg(
-        F.count("*").alias("_n"),
         F.min(_ordered("rating_score")).alias("_f"),
         F.max(_ordered("rating_score")).alias("_l"),
     )
-    out = per_film.where(F.col("_n") >= 2).select(
+    out = per_film.where(F.col("_f.snapshot_id") != F.col("_l.snapshot_id")).select(
         "movie_id",
         F.col("_f.v").alias("first_score"),
         F.col("_l.v").alias("last_score"),

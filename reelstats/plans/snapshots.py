@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import approx, cleaning, snapshots
 from reelstats.plans.catalog import cleaned_catalog
-from reelstats.sources.sinks import read_keyed_table, table_exists, upsert
+from reelstats.sources.sinks import keyed_table_exists, read_keyed_table, upsert
 from reelstats.sources.tables import read_films, read_snapshots
 from reelstats.workspace import new_run_dir
 
@@ -250,18 +250,17 @@ def catalog_refresh_from_snapshots(spark: SparkSession, data_dir: str, table_pat
     """Refresh the current-catalogue table in place from later crawl observations.
 
     The table, keyed by ``movie_id``, starts as the latest catalogue row per
-    film; only rows whose score or vote count changes are rewritten, in the
-    key buckets that hold them.  Returns the table as stored.
+    film with the refresh applied; later runs write the rows that differ from
+    the stored ones: new films, newer crawls and newer observations.  Returns the table as stored.
     """
     path = table_path or new_run_dir(spark, "current_catalog")
     base = cleaning.latest_record(read_films(spark, data_dir))
     refreshed = snapshots.refresh_catalog(base, snapshots.latest_film_scores(read_snapshots(spark, data_dir)))
-    if not table_exists(spark, path):
-        # A new table is the starting rows with the refresh applied, written once.
-        upsert(spark, refreshed, path, ["movie_id"])
+    if keyed_table_exists(spark, path):
+        refreshed_rows = refreshed.subtract(read_keyed_table(spark, path).select(*refreshed.columns))
     else:
-        changed = refreshed.where(F.col("score_refreshed") | F.col("count_refreshed"))
-        upsert(spark, changed, path, ["movie_id"])
+        refreshed_rows = refreshed
+    upsert(spark, refreshed_rows, path, ["movie_id"])
     return read_keyed_table(spark, path).select(*refreshed.columns)
 
 
