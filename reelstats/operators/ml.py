@@ -39,16 +39,19 @@ def film_features(rows: DataFrame) -> DataFrame:
     )
 
 
+def key_hash(key: str, seed: int = SPLIT_SEED) -> Column:
+    """The first 8 hex digits of MD5 of ``'<seed>:<key>'`` as a number."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def key_split(key: str = "movie_id", seed: int = SPLIT_SEED, train_fraction: float = TRAIN_FRACTION) -> Column:
     """'train' or 'test' from a hash of the key, so every row of a film shares a split.
 
-    The hash is the first 8 hex digits of MD5 of ``'<seed>:<key>'``; the row is
-    training data when that number mod 10000 is below ``train_fraction * 10000``.
+    The row is training data when ``key_hash`` mod 10000 is below ``train_fraction * 10000``.
     The result depends on neither partitioning nor row order.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return F.when(F.pmod(h, F.lit(10000)) < int(round(train_fraction * 10000)), F.lit("train")).otherwise(F.lit("test"))
+    return F.when(F.pmod(key_hash(key, seed), F.lit(10000)) < int(round(train_fraction * 10000)), F.lit("train")).otherwise(F.lit("test"))
 
 
 def with_key_split(df: DataFrame, key: str = "movie_id") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import is_missing, round_half_up, utc_date
+from reelstats.operators.ranking import rank_in_group
 
 MICROS = 1_000_000
 
@@ -329,3 +330,59 @@ def refresh_catalog(base: DataFrame, latest: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c))
     return joined.select(*cols, score_new.alias("score_refreshed"), count_new.alias("count_refreshed"))
+
+
+def weekly_trending(events: DataFrame, n: int = 10) -> DataFrame:
+    """Per week from Monday (UTC), the ``n`` films whose vote count grew most since the week directly before.
+
+    A film's count for a week is that of its last event with a vote count.
+    Events shrink to one row per film and week before any window sees them.
+    """
+    day = utc_date("crawled_at")
+    counted = events.where(F.col("rating_count").isNotNull())
+    weekly = counted.groupBy("movie_id", F.date_sub(day, F.weekday(day)).alias("week_start")).agg(
+        F.max(_ordered("rating_count")).getField("v").alias("vote_count")
+    )
+    by_film = Window.partitionBy("movie_id").orderBy("week_start")
+    before = F.lag(F.struct("week_start", "vote_count")).over(by_film)
+    gains = weekly.withColumn("_before", before).where(F.date_add("_before.week_start", 7) == F.col("week_start"))
+    gains = gains.withColumn("gain", F.col("vote_count") - F.col("_before.vote_count")).where(F.col("gain") > 0)
+    chart = rank_in_group(gains, ["week_start"], [F.col("gain").desc(), F.col("movie_id")], n)
+    return chart.select("week_start", F.col("rank").cast("int"), "movie_id", "vote_count", "gain")
+
+
+def last_seen_scores(films: DataFrame, events: DataFrame) -> DataFrame:
+    """Every catalogue crawl with the last scored event of its film up to that moment, and the gap between the scores.
+
+    Crawls and events are put in order within (film, UTC hour) buckets.  Where a
+    bucket holds no earlier event, the last one of the film's earlier buckets
+    counts, found on the table of buckets; a film's history is never sorted in
+    one task.
+    """
+    hour = F.date_trunc("hour", "crawled_at").alias("_hour")
+    score = F.when(~F.isnan("rating_score"), F.col("rating_score"))
+    event = _ordered("rating_score")
+    crawls = films.dropDuplicates(["movie_id", "crawled_at"]).select(
+        "movie_id", "crawled_at", hour, score.alias("catalog_score"), F.lit(True).alias("_crawl")
+    )
+    seen = events.where(~is_missing("rating_score")).select(
+        "movie_id", "crawled_at", hour, F.lit(False).alias("_crawl"), event.alias("_event")
+    )
+    rows = crawls.unionByName(seen, allowMissingColumns=True)
+    # Events of the same instant come before the crawl.
+    in_bucket = Window.partitionBy("movie_id", "_hour").orderBy("crawled_at", "_crawl", "_event.snapshot_id")
+    up_to_now = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("_found", F.last("_event", ignorenulls=True).over(up_to_now)).where("_crawl")
+    earlier = Window.partitionBy("movie_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = rows.groupBy("movie_id", "_hour").agg(F.max("_event").alias("_last"))
+    carry = buckets.select("movie_id", "_hour", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    matched = found.join(carry, ["movie_id", "_hour"]).withColumn("_match", F.coalesce("_found", "_carry"))
+    return matched.select(
+        "movie_id",
+        "crawled_at",
+        "catalog_score",
+        F.col("_match.snapshot_id").alias("event_id"),
+        F.col("_match.crawled_at").alias("event_at"),
+        F.col("_match.v").alias("event_score"),
+        round_half_up(F.col("catalog_score") - F.col("_match.v"), 1).alias("score_gap"),
+    )

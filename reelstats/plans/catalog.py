@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import display_cut
-from reelstats.operators import cleaning, genres, profiling, reports
+from reelstats.operators import cleaning, genres, profiling, reports, titles
+from reelstats.operators.relational import run_sql
 from reelstats.sources.sinks import write_table
 from reelstats.sources.tables import CATALOG_SCHEMA, read_films, read_genre_names
 from reelstats.workspace import new_run_dir
@@ -450,18 +451,16 @@ JOIN (SELECT movie_id, max(crawled_at) AS crawled_at FROM films GROUP BY movie_i
 ANALYSIS_REPORTS = ("recent_years", "top_rated_popular", "decade_trend", "top_per_genre")
 
 
-def catalog_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The catalogue analysis run end to end; returns the published cleaned catalogue.
-
-    Reads the catalogue with its schema, writes the null profile, the cleaning
-    audit and the numeric summary, then the cleaned catalogue (scores imputed
-    with the mean of all raw rows, rows without summary dropped) and the four
-    reports, all as Parquet tables under ``out_dir``.  The reports read the
-    written cleaned table, so the raw scan and the mean are computed once and
-    the reports' lineage starts at a stored table.
+def publish_analysis(spark: SparkSession, films: DataFrame, out_dir: str) -> DataFrame:
+    """Write the cleaned catalogue of ``films`` with its profile and reports; returns it as stored.
+
+    Writes the null profile, the cleaning audit and the numeric summary, the
+    cleaned catalogue (scores imputed with the mean of all raw rows, rows without
+    summary dropped) and the four reports, all as Parquet tables under
+    ``out_dir``.  The reports read the written cleaned table, so the raw scan and
+    the mean are computed once and the reports' lineage starts at a stored table.
     """
-    out = (out_dir or new_run_dir(spark, "catalog_analysis")).rstrip("/")
-    films = read_films(spark, data_dir)
+    out = out_dir.rstrip("/")
     write_table(profiling.null_profile(films), f"{out}/null_profile")
     write_table(profiling.cleaning_audit(films, ["summary"]), f"{out}/cleaning_audit")
     write_table(cleaning.clean_catalog(films), f"{out}/cleaned_catalog")
@@ -474,4 +473,44 @@ def catalog_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return cleaned
 
 
+def catalog_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalogue analysis run end to end; returns the published cleaned catalogue."""
+    return publish_analysis(spark, read_films(spark, data_dir), out_dir or new_run_dir(spark, "catalog_analysis"))
+
+
 CATALOG_ANALYSIS_JOB_SQL = CLEANED_CATALOG_SQL + "SELECT * FROM cleaned"
+
+
+GENRE_PEERS = r"""
+WITH voted AS (
+  SELECT m.movie_id, m.title, m.year, g.genre, m.rating_score
+  FROM movies m JOIN genre_names g
+    ON regexp_replace(substring_index(m.genres, '/', 1), r'(?U)^\s+|\s+$', '') = g.token
+  WHERE m.rating_count > 5000
+),
+by_genre AS (SELECT genre, count(*) AS peers, avg(rating_score) AS peer_mean FROM voted GROUP BY genre)
+SELECT movie_id, title, year, genre, rating_score, peers, peer_mean,
+       CAST(round(CAST(rating_score - peer_mean AS DECIMAL(28, 9)), 2) AS DOUBLE) AS lift
+FROM voted JOIN by_genre USING (genre)
+"""
+
+
+def sql_genre_peers(spark: SparkSession, data_dir: str, question: str = GENRE_PEERS) -> DataFrame:
+    """The answer to a question in SQL over the tables ``movies`` (cleaned) and ``genre_names``.
+
+    By default: how each film with over 5,000 votes scores against the others of its main genre.
+    """
+    return run_sql(spark, question, movies=cleaned_catalog(spark, data_dir), genre_names=read_genre_names(spark, data_dir))
+
+
+SQL_GENRE_PEERS_SQL = CLEANED_CATALOG_SQL + """,
+v AS (SELECT c.movie_id, c.title, c.year, g.genre, c.rating_score
+      FROM cleaned c JOIN genre_names g ON trim(split_part(c.genres, '/', 1)) = g.token WHERE c.rating_count > 5000)
+SELECT *, CAST(ROUND(CAST(rating_score - peer_mean AS DECIMAL(28, 9)), 2) AS DOUBLE) AS lift FROM (
+  SELECT *, count(*) OVER (PARTITION BY genre) AS peers, avg(rating_score) OVER (PARTITION BY genre) AS peer_mean FROM v)
+"""
+
+
+def same_title_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films that share a title under different ids: likely duplicates if of one year, else remakes."""
+    return titles.same_title_films(cleaning.latest_record(read_films(spark, data_dir)))

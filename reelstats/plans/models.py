@@ -215,13 +215,45 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, model_dir: str | Non
 SAVED_MODEL_SCORING_SQL = FEATURES_SQL + "SELECT movie_id, crawled_at, split, prediction FROM pred"
 
 
+PENALTIES = (0.001, 0.01, 0.1, 1.0)
+FOLDS = 5
+
+
+def ridge_penalty_search(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Mean error of each ridge penalty over five folds of the training films; saves the model refitted with the best.
+
+    A film's rows share a fold, and scaling is fitted without the fold that is
+    predicted.
+    """
+    fold = F.pmod(F.floor(ml.key_hash("movie_id") / 10000), F.lit(FOLDS)).alias("fold")
+    train = ml.fit_rows(feature_rows(spark, data_dir)).select("*", fold).persist()
+    try:
+        folds = [r.fold for r in train.select("fold").distinct().orderBy("fold").collect()]
+        errors = []
+        for penalty in PENALTIES:
+            models = {k: ml.fit(train.where(F.col("fold") != k), ml.ridge(penalty)) for k in folds}
+            tested = [ml.predict(m, train.where(F.col("fold") == k), [ml.LABEL]) for k, m in models.items()]
+            errors.append(sum(ml.regression_metrics(t).first().rmse for t in tested) / len(folds))
+        best = errors.index(min(errors))
+        ml.fit(train, ml.ridge(PENALTIES[best])).write().save(model_dir or new_run_dir(spark, "ridge_model"))
+    finally:
+        train.unpersist()
+    rows = [(p, len(folds), e, i == best) for i, (p, e) in enumerate(zip(PENALTIES, errors, strict=True))]
+    return spark.createDataFrame(rows, "penalty double, folds int, mean_rmse double, chosen boolean")
+
+
 def rating_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit forest and ridge on one keyed split and compare their test metrics.
+    """Fit forest and ridge on one keyed split of the catalogue and compare their test metrics."""
+    return compare_models(spark, read_films(spark, data_dir))
+
+
+def compare_models(spark: SparkSession, films: DataFrame) -> DataFrame:
+    """Test metrics of a forest and a ridge model fitted on the same training rows of ``films``.
 
     Training rows are selected from the raw catalogue, scaled with training
     statistics inside each pipeline, and kept in memory while both models fit.
     """
-    feats = feature_rows(spark, data_dir).where(~F.isnan("rating_score"))
+    feats = ml.with_key_split(ml.film_features(cleaning.training_rows(films))).where(~F.isnan("rating_score"))
     train = ml.pinned_layout(feats.where(F.col("split") == "train")).persist()
     test = feats.where(F.col("split") == "test").persist()
     try:

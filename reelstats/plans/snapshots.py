@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelstats.operators import approx, cleaning, snapshots
 from reelstats.plans.catalog import cleaned_catalog
@@ -240,12 +239,57 @@ def approx_vote_median_by_decade(spark: SparkSession, data_dir: str) -> DataFram
     return approx.vote_median_by_decade(cleaned_catalog(spark, data_dir))
 
 
+def weekly_trending_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly chart: the ten films that gained most votes since the week before."""
+    return snapshots.weekly_trending(read_snapshots(spark, data_dir), 10)
+
+
+WEEKLY_TRENDING_FILMS_SQL = DEDUP_EVENTS_SQL + """,
+w AS (SELECT movie_id, CAST(date_trunc('week', CAST(crawled_at AS DATE)) AS DATE) AS week_start,
+             arg_max(rating_count, (crawled_at, snapshot_id)) AS vote_count
+      FROM ev WHERE rating_count IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT w.week_start, w.movie_id, w.vote_count, w.vote_count - b.vote_count AS gain
+      FROM w JOIN w b ON w.movie_id = b.movie_id AND w.week_start = b.week_start + 7)
+SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY gain DESC, movie_id) AS INTEGER) AS rank,
+       movie_id, vote_count, gain
+FROM g WHERE gain > 0 QUALIFY rank <= 10
+"""
+
+
+def catalog_score_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue crawl beside the score that crawl events had last shown for its film, to find misread scores."""
+    return snapshots.last_seen_scores(read_films(spark, data_dir), read_snapshots(spark, data_dir))
+
+
+CATALOG_SCORE_CHECK_SQL = DEDUP_EVENTS_SQL + """,
+f AS (SELECT DISTINCT movie_id, crawled_at,
+             CASE WHEN CAST(rating_score AS VARCHAR) = 'nan' THEN NULL ELSE rating_score END AS catalog_score FROM films),
+m AS (SELECT f.movie_id, f.crawled_at, max(f.catalog_score) AS catalog_score,
+             arg_max(ev.snapshot_id, (ev.crawled_at, ev.snapshot_id)) AS event_id, max(ev.crawled_at) AS event_at,
+             arg_max(ev.rating_score, (ev.crawled_at, ev.snapshot_id)) AS event_score
+      FROM f LEFT JOIN ev ON ev.movie_id = f.movie_id AND ev.crawled_at <= f.crawled_at
+        AND ev.rating_score IS NOT NULL AND NOT (CAST(ev.rating_score AS VARCHAR) = 'nan')
+      GROUP BY 1, 2)
+SELECT *, CAST(ROUND(CAST(catalog_score - event_score AS DECIMAL(28, 9)), 1) AS DOUBLE) AS score_gap FROM m
+"""
+
+
 def refreshed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current catalogue rows with newer score and vote count from later crawls (not written)."""
     base = cleaning.latest_record(read_films(spark, data_dir))
     return snapshots.refresh_catalog(base, snapshots.latest_film_scores(read_snapshots(spark, data_dir)))
 
 
+def store_changes(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows that the table of films at ``path`` lacks or holds with other values; return it as stored."""
+    if keyed_table_exists(spark, path):
+        changed = rows.subtract(read_keyed_table(spark, path).select(*rows.columns))
+    else:
+        changed = rows
+    upsert(spark, changed, path, ["movie_id"])
+    return read_keyed_table(spark, path).select(*rows.columns)
+
+
 def catalog_refresh_from_snapshots(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Refresh the current-catalogue table in place from later crawl observations.
 
@@ -256,12 +300,7 @@ def catalog_refresh_from_snapshots(spark: SparkSession, data_dir: str, table_pat
     path = table_path or new_run_dir(spark, "current_catalog")
     base = cleaning.latest_record(read_films(spark, data_dir))
     refreshed = snapshots.refresh_catalog(base, snapshots.latest_film_scores(read_snapshots(spark, data_dir)))
-    if keyed_table_exists(spark, path):
-        refreshed_rows = refreshed.subtract(read_keyed_table(spark, path).select(*refreshed.columns))
-    else:
-        refreshed_rows = refreshed
-    upsert(spark, refreshed_rows, path, ["movie_id"])
-    return read_keyed_table(spark, path).select(*refreshed.columns)
+    return store_changes(spark, refreshed, path)
 
 
 CATALOG_REFRESH_FROM_SNAPSHOTS_SQL = DEDUP_EVENTS_SQL + """,

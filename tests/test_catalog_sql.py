@@ -37,6 +37,7 @@ CASES = [
     (catalog.unknown_genre_tokens, catalog.UNKNOWN_GENRE_TOKENS_SQL),
     (catalog.catalog_preview, catalog.CATALOG_PREVIEW_SQL),
     (catalog.films_exact_duplicates, catalog.FILMS_EXACT_DUPLICATES_SQL),
+    (catalog.sql_genre_peers, catalog.SQL_GENRE_PEERS_SQL),
     (catalog.films_latest_record, catalog.FILMS_LATEST_RECORD_SQL),
 ]
 
