@@ -5,7 +5,7 @@ operator first keeps one row per event (a shuffle on ``snapshot_id``, which
 spreads evenly).  One film can own a large share of all events, so per-film
 results are aggregates (map-side partial aggregation collapses a hot film in
 every task) and the one per-event ordering, ``score_change_events``, runs its
-window over (film, day) buckets instead of whole films.
+window over (film, hour) buckets instead of whole films.
 
 "First" and "last" follow ``(crawled_at, snapshot_id)``; arrival order never
 matters.  They are taken as the min or max of a struct whose leading fields
@@ -236,7 +236,7 @@ def snapshot_orphans(events: DataFrame, films: DataFrame) -> DataFrame:
 def score_change_events(events: DataFrame) -> DataFrame:
     """Every present-score event whose score differs from the film's previous present score.
 
-    The previous score comes from a ``lag`` over (film, UTC day) buckets; the
+    The previous score comes from a ``lag`` over (film, UTC hour) buckets; the
     first event of a bucket takes the last score of the film's previous
     non-empty bucket, found on the much smaller per-bucket table.  A film's
     history is therefore never sorted in a single task.
@@ -244,14 +244,14 @@ def score_change_events(events: DataFrame) -> DataFrame:
     ev = (
         dedup_events(events)
         .where(~is_missing("rating_score"))
-        .select("snapshot_id", "movie_id", "crawled_at", "rating_score", utc_date("crawled_at").alias("_day"))
+        .select("snapshot_id", "movie_id", "crawled_at", "rating_score", F.date_trunc("hour", "crawled_at").alias("_hour"))
     )
-    in_bucket = Window.partitionBy("movie_id", "_day").orderBy("crawled_at", "snapshot_id")
+    in_bucket = Window.partitionBy("movie_id", "_hour").orderBy("crawled_at", "snapshot_id")
     with_prev = ev.withColumn("_prev", F.lag("rating_score").over(in_bucket))
-    buckets = ev.groupBy("movie_id", "_day").agg(F.max(_ordered("rating_score")).alias("_last"))
-    by_film = Window.partitionBy("movie_id").orderBy("_day")
-    carry = buckets.select("movie_id", "_day", F.lag(F.col("_last.v")).over(by_film).alias("_carry"))
-    joined = with_prev.join(carry, ["movie_id", "_day"], "left")
+    buckets = ev.groupBy("movie_id", "_hour").agg(F.max(_ordered("rating_score")).alias("_last"))
+    by_film = Window.partitionBy("movie_id").orderBy("_hour")
+    carry = buckets.select("movie_id", "_hour", F.lag(F.col("_last.v")).over(by_film).alias("_carry"))
+    joined = with_prev.join(carry, ["movie_id", "_hour"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     out = joined.where(prev.isNotNull()).select(
         "snapshot_id", "movie_id", "crawled_at", prev.alias("prev_score"), "rating_score",
@@ -261,7 +261,7 @@ def score_change_events(events: DataFrame) -> DataFrame:
 
 
 def crawl_gaps(events: DataFrame) -> DataFrame:
-    """Every distinct crawl event after a film's first, with the seconds since the film's previous crawl.
+    """Every distinct crawl event with the seconds since the film's previous crawl, NULL for a film's first.
 
     Events are ordered by ``(crawled_at, snapshot_id)``.  The previous crawl
     comes from a ``lag`` over (film, UTC hour) buckets; the first event of a
@@ -269,17 +269,17 @@ def crawl_gaps(events: DataFrame) -> DataFrame:
     found on the per-bucket table (at most one row per film and hour).  A
     film's history is never sorted in a single task.
     """
-    ev = dedup_events(events).select(
-        "snapshot_id", "movie_id", "crawled_at", F.date_trunc("hour", "crawled_at").alias("_hour")
-    )
+    hour = F.date_trunc("hour", "crawled_at").alias("_hour")
     in_bucket = Window.partitionBy("movie_id", "_hour").orderBy("crawled_at", "snapshot_id")
-    with_prev = ev.withColumn("_prev", F.lag("crawled_at").over(in_bucket))
-    buckets = ev.groupBy("movie_id", "_hour").agg(F.max("crawled_at").alias("_last"))
+    distinct = dedup_events(events).select("snapshot_id", "movie_id", "crawled_at", hour)
+    with_prev = distinct.withColumn("_prev", F.lag("crawled_at").over(in_bucket))
+    # Copies of an event do not change a bucket's latest crawl.
+    buckets = events.groupBy("movie_id", hour).agg(F.max("crawled_at").alias("_last"))
     by_film = Window.partitionBy("movie_id").orderBy("_hour")
     carry = buckets.select("movie_id", "_hour", F.lag("_last").over(by_film).alias("_carry"))
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    joined = with_prev.join(carry, ["movie_id", "_hour"], "left").where(prev.isNotNull())
     gap = (F.unix_micros("crawled_at") - F.unix_micros(prev)) / F.lit(float(MICROS))
+    joined = with_prev.join(carry, ["movie_id", "_hour"], "left")
     return joined.select("snapshot_id", "movie_id", "crawled_at", gap.alias("gap_seconds"))
 
 
@@ -292,18 +292,16 @@ def crawl_gap_stats(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     combined map-side, so the film that owns a large share of all events is
     never gathered in one task.  Films crawled once have NULL gaps.
     """
-    spans = dedup_events(events).groupBy("movie_id").agg(
+    films = crawl_gaps(events).groupBy("movie_id").agg(
         F.count("*").alias("crawls"),
         F.min("crawled_at").alias("first_crawled_at"),
         F.max("crawled_at").alias("last_crawled_at"),
-    )
-    gaps = crawl_gaps(events).groupBy("movie_id").agg(
         F.max("gap_seconds").alias("max_gap_seconds"),
         F.percentile_approx("gap_seconds", 0.5, accuracy).alias("median_gap_seconds"),
     )
     span_seconds = (F.unix_micros("last_crawled_at") - F.unix_micros("first_crawled_at")) / F.lit(float(MICROS))
     mean_gap = F.when(F.col("crawls") > 1, span_seconds / (F.col("crawls") - 1))
-    return spans.join(gaps, "movie_id", "left").select(
+    return films.select(
         "movie_id", "crawls", "first_crawled_at", "last_crawled_at",
         mean_gap.alias("mean_gap_seconds"), "max_gap_seconds", "median_gap_seconds",
     )

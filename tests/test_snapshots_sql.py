@@ -154,7 +154,7 @@ def test_crawl_gaps_cross_hours_and_ties(spark):
     ]
     events = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
     gaps = {r.snapshot_id: r.gap_seconds for r in ops.crawl_gaps(events).collect()}
-    assert gaps == {2: 2700.0, 3: 4800.0, 4: 0.0, 5: 6600.0}
+    assert gaps == {1: None, 2: 2700.0, 3: 4800.0, 4: 0.0, 5: 6600.0, 6: None}
     stats = {r.movie_id: r for r in ops.crawl_gap_stats(events).collect()}
     assert stats[1].crawls == 5
     assert stats[1].max_gap_seconds == 6600.0
