@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,27 +75,32 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[i : end[i]]] for i in range(n) if not gone[i]]
 
 
-class PackedIds(dict):
-    """Pre-tokens and their ids as packed bytes, computed when they are first asked for."""
+class PackedIds:
+    """Pre-tokens and their ids as packed bytes, computed when they are first asked for.
 
-    #: Entries kept before the cache starts afresh, at about 200 bytes each.
-    most = 400_000
+    Both are Arrow columns, which need a fraction of the memory of Python objects.
+    """
+
+    #: Size at which the columns start afresh.
+    most_bytes = 24 << 20
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.pieces = self.ids = pa.array([], pa.binary())
 
-    def compute(self, pieces: list[bytes]) -> list[list[int]]:
-        return [merge(p, self.ranks) if len(p) < 200 else merge_long(p, self.ranks) for p in pieces]
+    def compute(self, pieces: pa.Array) -> pa.Array:
+        merged = (merge(p, self.ranks) if len(p) < 200 else merge_long(p, self.ranks) for p in pieces.to_pylist())
+        return pa.array([np.array(ids, "<u4").tobytes() for ids in merged], pa.binary())
 
-    def of(self, pieces: list[bytes]) -> list[bytes]:
+    def of(self, pieces: pa.Array) -> pa.Array:
         """Packed ids of distinct pre-tokens."""
-        missing = [p for p in pieces if p not in self]
-        new = {p: np.array(ids, "<u4").tobytes() for p, ids in zip(missing, self.compute(missing), strict=True)}
-        found = [new[p] if p in new else self[p] for p in pieces]
-        if len(self) + len(new) > self.most:
-            self.clear()
-        self.update((p, ids) for p, ids in new.items() if len(p) < 200)
-        return found
+        place = pc.index_in(pieces, value_set=self.pieces)
+        new = pieces.filter(place.is_null())
+        pieces, ids = pa.concat_arrays([self.pieces, new]), pa.concat_arrays([self.ids, self.compute(new)])
+        at = place.fill_null(0).to_numpy(zero_copy_only=False).copy()
+        at[place.is_null().to_numpy(zero_copy_only=False)] = np.arange(len(self.pieces), len(pieces))
+        self.pieces, self.ids = (pieces, ids) if pieces.nbytes + ids.nbytes <= self.most_bytes else (pieces[:0], ids[:0])
+        return ids.take(pa.array(at))
 
 
 _caches: dict[int, PackedIds] = {}
@@ -111,17 +117,15 @@ def encode_texts(texts: list[str], cache: PackedIds) -> tuple[np.ndarray, np.nda
     Equal pre-tokens of all texts are found first, so each is looked up once.
     """
     joined, starts, begins = cut(texts)
+    if not len(starts):
+        return np.zeros(0, "<u4"), begins, np.zeros(0, "<u4"), begins
     data = joined.encode()
     at = starts if joined.isascii() else np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)[starts]
     pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(np.append(at, len(data)).astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
-    packed = cache.of(pieces.dictionary.to_pylist())
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-    known = np.frombuffer(b"".join(packed), "<u4")
-    place = pieces.indices.to_numpy()
-    counts = sizes[place]
-    ends = np.concatenate([[0], np.cumsum(counts)])
-    # The ids of each pre-token are consecutive both in ``known`` and in the result.
-    ids = known[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[place] - ends[:-1], counts)]
+    packed = cache.of(pieces.dictionary).take(pieces.indices)
+    _, ends, values = packed.buffers()
+    ends = np.frombuffer(ends, np.int32, len(starts) + 1).astype(np.int64) // 4
+    ids = np.frombuffer(values, "<u4", ends[-1])
     first = np.searchsorted(starts, begins)
     offsets = (starts - np.repeat(begins[:-1], np.diff(first))).astype("<u4")
     return ids, ends[first], offsets, first

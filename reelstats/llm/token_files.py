@@ -10,19 +10,24 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.bpe import ENCODED_BYTES, PackedIds, encode_texts
+from reelstats.llm.bpe import ENCODED_BYTES, PackedIds, encode_texts, packed_column
 from reelstats.llm.common import read_table, slices, texts_of, tokenizer_file
 from reelstats.workspace import new_run_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
+#: First bytes of the white space beyond ASCII in UTF-8.
+WHITE_SPACE_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
+#: Pre-tokens that are encoded at once.
+JOINED = 4000
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.bloom.filter.columns": "doc_id",
@@ -36,20 +41,45 @@ ORC_OPTIONS = {
 class LibraryIds(PackedIds):
     """Pre-tokens and their packed ids, encoded by the ``tokenizers`` library when they are first asked for."""
 
-    most = 1_000_000
-
     def __init__(self, content: bytes):
         # Spark runs a worker on each core; the library's own threads would only add memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__({})
         self.tokenizer = Tokenizer.from_str(content.decode())
         self.tokenizer.encode_special_tokens = True
-
-    def compute(self, pieces: list[bytes]) -> list[list[int]]:
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a byte of a token is one character of its name
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def compute(self, pieces: pa.Array) -> pa.Array:
+        """Packed ids of distinct pre-tokens.
+
+        Most are a space and a word.  Such pre-tokens stay whole when they are
+        joined, so thousands are encoded as one text; the sizes of the tokens
+        tell where each pre-token ends.  The others are encoded one by one.
+        """
+        if not len(pieces):
+            return pieces
+        _, bounds, values = pieces.buffers()
+        values, starts = np.frombuffer(values, np.uint8), np.frombuffer(bounds, np.int32, len(pieces))
+        second = values[np.minimum(starts + 1, len(values) - 1)]
+        joins = (values[starts] == 0x20) & (pc.binary_length(pieces).to_numpy() > 1) & (second > 0x20) & ~np.isin(second, WHITE_SPACE_BYTES)
+        order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
+        found = []
         # The library's results are large, so few are held at once.
-        parts = ([p.decode() for p in part] for part in batched(pieces, 2000))
-        return [e.ids for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        words, others = pieces.filter(pa.array(joins)), pieces.filter(pa.array(~joins))
+        for start in range(0, len(words), JOINED):
+            part = words[start : start + JOINED]
+            text = b"".join(part.to_pylist()).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(pc.binary_length(part).to_numpy())) + 1
+            found.append(packed_column(ids, np.append(0, ends)))
+        for part in batched(others.to_pylist(), JOINED):
+            encoded = self.tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)
+            found.append(pa.array([np.array(e.ids, "<u4").tobytes() for e in encoded], pa.binary()))
+        return pa.concat_arrays(found).take(pa.array(np.argsort(order)))
 
 
 _caches: dict[int, LibraryIds] = {}
@@ -101,7 +131,7 @@ def checksums(tokens: DataFrame) -> DataFrame:
         for batch in slices(batches):
             ids = batch.column(3)
             data, bounds = memoryview(ids.values.to_numpy().astype("<u4", copy=False)).cast("B"), (ids.offsets.to_numpy() * 4).tolist()
-            found = [zlib.crc32(data[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+            found = [zlib.crc32(data[a:b]) for a, b in pairwise(bounds)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     rows = tokens.select("doc_id", "start", "n_tokens", "ids")
