@@ -41,6 +41,18 @@ def genre_membership_stats(cleaned: DataFrame, genre_names: DataFrame) -> DataFr
     return members.groupBy("genre").agg(F.count("*").alias("movie_count"), F.avg("rating_score").alias("avg_rating"))
 
 
+def genre_flags(rows: DataFrame, genre_names: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``rows`` with one 0/1 column for each canonical genre, and the names of these columns.
+
+    A row belongs to a genre when any of its tokens names it.  The lookup becomes
+    part of the plan, as it decides the columns; rows are neither joined nor shuffled.
+    """
+    found = genre_names.where(F.col("genre").isNotNull()).groupBy("genre").agg(F.collect_set("token").alias("tokens")).orderBy("genre").collect()
+    listed = split_tokens("genres")
+    flags = {f"genre_{i}": F.coalesce(F.arrays_overlap(listed, F.array(*map(F.lit, r.tokens))), F.lit(False)).cast("double") for i, r in enumerate(found)}
+    return rows.withColumns(flags) if flags else rows, list(flags)
+
+
 def unknown_genre_tokens(films: DataFrame, genre_names: DataFrame) -> DataFrame:
     """Trimmed genre tokens absent from the lookup, with the number of rows using each."""
     tokens = films.where(F.col("genres").isNotNull()).select(

@@ -28,14 +28,15 @@ TRAIN_FRACTION = 0.8
 FIT_PARTITIONS = 8
 
 
-def film_features(rows: DataFrame) -> DataFrame:
-    """The two model features: centuries since 1950 and the vote count floored at one."""
+def film_features(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The two model features, centuries since 1950 and the vote count floored at one, with the ``keep`` columns."""
     return rows.select(
         "movie_id",
         "crawled_at",
         LABEL,
         normalize_year("year", 1950, 100).alias("year_norm"),
         positive_count("rating_count").alias("rating_count_pos"),
+        *keep,
     )
 
 
@@ -122,9 +123,15 @@ def pinned_layout(train: DataFrame, rows_per_partition: int = 500_000) -> DataFr
     return train.repartition(partitions, "movie_id").sortWithinPartitions("movie_id", "crawled_at", LABEL)
 
 
-def fit(train: DataFrame, estimator) -> PipelineModel:
+def fit(train: DataFrame, estimator, cols: Sequence[str] = FEATURES) -> PipelineModel:
     """Fit assembler, scaler and ``estimator`` on the training rows only."""
-    return pipeline(estimator).fit(train)
+    return pipeline(estimator, cols).fit(train)
+
+
+def varying(train: DataFrame, cols: Sequence[str]) -> list[str]:
+    """Those of ``cols`` that have more than one value in the training rows."""
+    row = train.agg(*[(F.min(c) < F.max(c)).alias(c) for c in cols]).first()
+    return [c for c in cols if row[c]]
 
 
 def linear_parameters(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.functions.columns import is_missing, normalize_year, positive_count
-from reelstats.operators import cleaning, ml
-from reelstats.sources.tables import read_films
+from reelstats.operators import cleaning, genres, ml
+from reelstats.sources.tables import read_films, read_genre_names
 from reelstats.workspace import new_run_dir
 
 
@@ -242,6 +242,28 @@ def ridge_penalty_search(spark: SparkSession, data_dir: str, model_dir: str | No
     return spark.createDataFrame(rows, "penalty double, folds int, mean_rmse double, chosen boolean")
 
 
+def genre_model_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of the ridge model without and with one feature for each genre.
+
+    Features that are constant in the training rows are left out.
+    """
+    rows = ml.film_features(cleaning.training_rows(read_films(spark, data_dir)), ["genres"])
+    flagged, flags = genres.genre_flags(ml.with_key_split(rows), read_genre_names(spark, data_dir))
+    flagged = flagged.drop("genres").persist()
+    try:
+        train, test = ml.fit_rows(flagged), flagged.where(F.col("split") == "test")
+        out = []
+        for name, cols in (("base", ml.FEATURES), ("with_genres", (*ml.FEATURES, *flags))):
+            used = ml.varying(train, cols)
+            # Constant features get no weight, so they can stand in where nothing varies.
+            model = ml.fit(train, ml.ridge(), used or cols)
+            m = ml.regression_metrics(ml.predict(model, test, [ml.LABEL])).first()
+            out.append((name, len(used), m.rmse, m.r2, m.mae))
+    finally:
+        flagged.unpersist()
+    return spark.createDataFrame(out, "model string, features int, rmse double, r2 double, mae double")
+
+
 def rating_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit forest and ridge on one keyed split of the catalogue and compare their test metrics."""
     return compare_models(spark, read_films(spark, data_dir))

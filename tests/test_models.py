@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from reelstats.operators import ml
+from reelstats.operators import cleaning, ml
 from reelstats.plans import models
+from reelstats.sources.tables import read_films, read_genre_names
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -104,3 +106,25 @@ def test_reference_formula_counts(root):
     # The closed form sees the same training rows as the fitted model.
     n = duckdb_rows(f"{root}/sf0.01", models.FEATURES_SQL + "SELECT train_rows FROM fit")[0][0]
     assert n > 1000
+
+
+def test_genres_as_features(spark, small_dir):
+    base, gain = models.genre_model_gain(spark, small_dir).collect()
+    want = models.linear_model_metrics(spark, small_dir).first()
+    assert (base.model, base.features, gain.model) == ("base", 2, "with_genres")
+    assert (base.rmse, base.r2, base.mae) == pytest.approx((want.rmse, want.r2, want.mae), rel=1e-9)
+
+    # The same model from the closed form in numpy, with flags from plain Python.
+    names = {r.token: r.genre for r in read_genre_names(spark, small_dir).collect()}
+    kinds = sorted(set(names.values()))
+    rows = ml.with_key_split(ml.film_features(cleaning.training_rows(read_films(spark, small_dir)), ["genres"])).where(~F.isnan("rating_score")).collect()
+    listed = [{names.get(t.strip()) for t in r.genres.split("/")} for r in rows]
+    x = np.array([[r.year_norm, r.rating_count_pos, *[k in found for k in kinds]] for r, found in zip(rows, listed, strict=True)], float)
+    y, train = np.array([r.rating_score for r in rows]), np.array([r.split == "train" for r in rows])
+    x = x[:, x[train].std(0) > 0]
+    x = (x - x[train].mean(0)) / x[train].std(0)
+    a, b = x[train], y[train] - y[train].mean()
+    weights = np.linalg.solve(a.T @ a / len(a) + 0.01 / b.std() * np.eye(a.shape[1]), a.T @ b / len(a))
+    e = y[~train] - y[train].mean() - x[~train] @ weights
+    assert gain.features == x.shape[1]
+    assert (gain.rmse, gain.mae) == pytest.approx((np.sqrt(np.mean(e * e)), np.mean(abs(e))), rel=1e-6)
