@@ -1,9 +1,11 @@
 """Documents that contain benchmark passages, also reworded ones.
 
-Passages are compared in a latent space: a randomised singular value
-decomposition of the benchmark's TF-IDF passages, with term weights counted over
-the whole corpus.  Every window of every document is projected into it; windows
-close to a benchmark passage are candidates.  A candidate is confirmed by the
+Passages are compared in latent spaces: randomised singular value decompositions
+of the benchmark's TF-IDF passages, with term weights counted over the whole
+corpus.  Passages are decomposed in blocks that are no larger than the rank of
+their space, so a benchmark of any size is represented exactly.  Every window of
+every document is projected into each space; windows close to a benchmark
+passage are candidates.  A candidate is confirmed by the
 longest common subsequence of words and, if it is reworded, by the answer.
 """
 
@@ -23,14 +25,14 @@ from pyspark.sql import functions as F
 from reelstats.llm.common import bytes_of, keep_rows, read_table, slices
 
 WINDOW, STRIDE = 32, 8
-#: Dimensions of the latent space.
+#: Dimensions of a latent space, and the passages that share one: each is then represented exactly.
 LATENT = 256
 #: The cosine from which a window is a candidate.
 CANDIDATE = 0.5
 #: Shares of a passage's words, in order, that a copy and a reworded passage must have; the latter also needs the answer.
 COPIED, REWORDED, ANSWERED = 0.8, 0.6, 0.8
 #: Benchmark items that are searched at once.  More are searched in several passes.
-ITEMS = 20_000
+ITEMS = 4_000
 
 # ASCII letters become lower case; ASCII punctuation and controls separate words.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -54,17 +56,26 @@ def common_words(passage: list[bytes], text: list[bytes]) -> int:
     return len(passage) - row.bit_count()
 
 
+@dataclass
+class Block:
+    """At most ``LATENT`` passages in a latent space of their own."""
+
+    first: int  # number of the first passage
+    rows: np.ndarray  # the basis row of each word of the vocabulary; 0 is any word that the block lacks
+    basis: np.ndarray  # words of the block x latent; row 0 is zero
+    points: np.ndarray  # passages x latent, of length 1
+
+
 @dataclass
 class Index:
-    """Benchmark passages in latent space; small enough to send to every executor (bounded by ``ITEMS``)."""
+    """Benchmark passages in latent spaces; small enough to send to every executor (bounded by ``ITEMS``)."""
 
     items: list  # ids
     passages: list[list[bytes]]
     answers: list[list[bytes]]
     vocabulary: dict[bytes, int]  # from 1; 0 is any other word
     weights: np.ndarray  # inverse document frequencies
-    basis: np.ndarray  # vocabulary x latent
-    points: np.ndarray  # passages x latent, of length 1
+    blocks: list[Block]
 
 
 def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> tuple[int, dict[bytes, int]]:
@@ -128,13 +139,20 @@ def build_index(docs: DataFrame, items: list[tuple]) -> Index:
     total, counts = document_frequencies(docs, set(vocabulary))
     weights = np.log((total + 1) / (np.array([total, *[counts.get(w, 0) for w in vocabulary]]) + 0.5)).clip(0.01)
     weights[0] = np.sqrt(np.mean(weights[1:] ** 2)) if vocabulary else 1.0
-    numbers = [[vocabulary[w] for w in p] for p in passages]
-    if not passages:
-        return Index([], [], [], {}, weights, np.zeros((1, 1), np.float32), np.zeros((0, 1), np.float32))
-    basis = latent_space(docs.sparkSession, numbers, weights)
-    points = np.stack([weights[ids] @ basis[ids] for ids in numbers])
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    return Index(names, passages, answers, vocabulary, weights, basis, points.astype(np.float32))
+    blocks = []
+    for first in range(0, len(passages), LATENT):
+        numbers = [[vocabulary[w] for w in p] for p in passages[first : first + LATENT]]
+        words = np.unique(np.concatenate(numbers))
+        rows = np.zeros(len(weights), np.int32)
+        rows[words] = np.arange(1, len(words) + 1)
+        own = np.append(0.0, weights[words])
+        local = [rows[ids].tolist() for ids in numbers]
+        basis = latent_space(docs.sparkSession, local, own)
+        points = np.stack([own[ids] @ basis[ids] for ids in local])
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        basis[0] = 0
+        blocks.append(Block(first, rows, basis, points.astype(np.float32)))
+    return Index(names, passages, answers, vocabulary, weights, blocks)
 
 
 def search(texts: list[bytes], index: Index) -> list[tuple[int, int, float, float]]:
@@ -142,33 +160,36 @@ def search(texts: list[bytes], index: Index) -> list[tuple[int, int, float, floa
     words = [words_of(t) for t in texts]
     ends = np.cumsum([len(w) for w in words])
     ids = np.fromiter(map(index.vocabulary.get, chain.from_iterable(words), repeat(0)), np.int32, int(ends[-1]))
-    energy = index.weights[ids] ** 2
-    known = np.concatenate([[0.0], np.cumsum(np.where(ids > 0, energy, 0))])
+    weights = index.weights[ids]
+    energy = weights**2
     every = np.concatenate([[0.0], np.cumsum(energy)])
     firsts = [np.append(np.arange(end - len(w), end - WINDOW, STRIDE), max(end - len(w), end - WINDOW)) for w, end in zip(words, ends.tolist(), strict=True) if w]
-    if not firsts or not index.items:
+    if not firsts:
         return []
     of = np.repeat(np.flatnonzero([len(w) > 0 for w in words]), [len(f) for f in firsts])
     first = np.concatenate(firsts)
     last = np.minimum(first + WINDOW, ends[of])
     total = every[last] - every[first]
-    # Words outside the vocabulary are orthogonal to every passage, so this bounds the cosine.
-    near = np.flatnonzero(known[last] - known[first] >= CANDIDATE**2 * total)
     found: dict[tuple[int, int], tuple[float, float]] = {}
-    for part in np.array_split(near, -(-len(near) // 256) or 1):
-        point = np.array([index.weights[ids[a:b]] @ (index.basis[ids[a:b]] * (ids[a:b] > 0)[:, None]) for a, b in zip(first[part], last[part], strict=True)]).reshape(len(part), index.basis.shape[1])
-        cosine = point @ index.points.T / np.sqrt(total[part])[:, None] if len(part) else np.zeros((0, 1))
-        for i, j in zip(*np.nonzero(cosine >= CANDIDATE), strict=True):
-            text, passage = int(of[part[i]]), index.passages[j]
-            if found.get((text, int(j)), (0, 0))[1] >= COPIED:
-                continue
-            start = int(first[part[i]] - ends[text]) + len(words[text])
-            around = words[text][max(0, start - len(passage)) : start + WINDOW + len(passage)]
-            share = common_words(passage, around) / len(passage)
-            answer = index.answers[j]
-            if share >= COPIED or share >= REWORDED and common_words(answer, around) >= ANSWERED * len(answer):
-                best = found.get((text, int(j)), (0.0, 0.0))
-                found[text, int(j)] = (max(best[0], float(cosine[i, j])), max(best[1], share))
+    for block in index.blocks:
+        rows = block.rows[ids]
+        known = np.concatenate([[0.0], np.cumsum(np.where(rows > 0, energy, 0))])
+        # Words that the block lacks are orthogonal to its passages, so this bounds the cosine.
+        near = np.flatnonzero(known[last] - known[first] >= CANDIDATE**2 * total)
+        for part in np.array_split(near, -(-len(near) // 256)) if len(near) else []:
+            point = np.array([weights[a:b] @ block.basis[rows[a:b]] for a, b in zip(first[part], last[part], strict=True)])
+            cosine = point @ block.points.T / np.sqrt(total[part])[:, None]
+            for i, j in zip(*np.nonzero(cosine >= CANDIDATE), strict=True):
+                text, number = int(of[part[i]]), block.first + int(j)
+                if found.get((text, number), (0, 0))[1] >= COPIED:
+                    continue
+                passage, answer = index.passages[number], index.answers[number]
+                start = int(first[part[i]] - ends[text]) + len(words[text])
+                around = words[text][max(0, start - len(passage)) : start + WINDOW + len(passage)]
+                share = common_words(passage, around) / len(passage)
+                if share >= COPIED or share >= REWORDED and common_words(answer, around) >= ANSWERED * len(answer):
+                    best = found.get((text, number), (0.0, 0.0))
+                    found[text, number] = (max(best[0], float(cosine[i, j])), max(best[1], share))
     return [(*key, *value) for key, value in sorted(found.items())]
 
 

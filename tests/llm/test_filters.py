@@ -91,6 +91,14 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_every_copy_is_found_in_a_large_benchmark(spark):
+    items = [sentence(1000 + i, 24) for i in range(1100)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{sentence(5000 + i, 50)} {items[11 * i]} {sentence(6000 + i, 50)}" for i in range(100)]
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.matches(frame(spark, texts), benchmark).collect()}
+    assert found == {(i, 11 * i) for i in range(100)}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     pick = random.Random(6)
     for _ in range(300):
