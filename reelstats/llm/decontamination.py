@@ -27,8 +27,12 @@ from reelstats.llm.common import bytes_of, keep_rows, read_table, slices
 WINDOW, STRIDE = 32, 8
 #: Dimensions of a latent space, and the passages that share one: each is then represented exactly.
 LATENT = 256
-#: The cosine from which a window is a candidate.
+#: The cosine from which a window is a candidate; for short passages, the share of their weight that it holds.
 CANDIDATE = 0.5
+#: Passages of fewer words lie whole in some window, where other words could hide them from the cosine.
+SHORT = WINDOW - STRIDE + 2
+#: Passages of fewer words must be found within a stretch three times as long as they are.
+SCATTERED = 12
 #: Shares of a passage's words, in order, that a copy and a reworded passage must have; the latter also needs the answer.
 COPIED, REWORDED, ANSWERED = 0.8, 0.6, 0.8
 #: Benchmark items that are searched at once.  More are searched in several passes.
@@ -56,6 +60,16 @@ def common_words(passage: list[bytes], text: list[bytes]) -> int:
     return len(passage) - row.bit_count()
 
 
+def stretches(text: list[bytes], length: int) -> list[list[bytes]]:
+    """Where to look for a passage of ``length`` words: all of ``text``, or for short ones parts that overlap.
+
+    A few common words stand in order somewhere in most texts, which makes no copy.
+    """
+    if length >= SCATTERED:
+        return [text]
+    return [text[k : k + 3 * length] for k in range(0, max(1, len(text) - 2 * length), length)]
+
+
 @dataclass
 class Block:
     """At most ``LATENT`` passages in a latent space of their own."""
@@ -63,7 +77,9 @@ class Block:
     first: int  # number of the first passage
     rows: np.ndarray  # the basis row of each word of the vocabulary; 0 is any word that the block lacks
     basis: np.ndarray  # words of the block x latent; row 0 is zero
-    points: np.ndarray  # passages x latent, of length 1
+    points: np.ndarray  # passages x latent
+    sizes: np.ndarray  # squared lengths of the points
+    least: float  # the least sum of squared word weights of a passage if they are short, else infinite
 
 
 @dataclass
@@ -126,22 +142,25 @@ def build_index(docs: DataFrame, items: list[tuple]) -> Index:
     Without an answer, the item's last sentence has to do.  Long items are cut
     into passages that overlap by half.  Items without a word are left out.
     """
-    names, passages, answers = [], [], []
+    found = []
     for name, text, answer in items:
         words = words_of((text or "").encode())
         last = answer or ([s for s in re.split(r"[.!?\n]+", text or "") if words_of(s.encode())] or [""])[-1]
         for start in range(0, max(1, len(words) - WINDOW), 2 * WINDOW):
             if part := words[start : start + 4 * WINDOW]:
-                names.append(name)
-                passages.append(part)
-                answers.append(words_of(last.encode()))
+                found.append((name, part, words_of(last.encode())))
+    # Short passages come first and have blocks of their own.
+    found.sort(key=lambda f: len(f[1]) >= SHORT)
+    names, passages, answers = ([f[k] for f in found] for k in range(3))
     vocabulary = {w: i for i, w in enumerate(sorted({w for p in passages for w in p}), 1)}
     total, counts = document_frequencies(docs, set(vocabulary))
     weights = np.log((total + 1) / (np.array([total, *[counts.get(w, 0) for w in vocabulary]]) + 0.5)).clip(0.01)
     weights[0] = np.sqrt(np.mean(weights[1:] ** 2)) if vocabulary else 1.0
     blocks = []
-    for first in range(0, len(passages), LATENT):
-        numbers = [[vocabulary[w] for w in p] for p in passages[first : first + LATENT]]
+    n_short = sum(len(p) < SHORT for p in passages)
+    for first in [*range(0, n_short, LATENT), *range(n_short, len(passages), LATENT)]:
+        end = min(first + LATENT, n_short if first < n_short else len(passages))
+        numbers = [[vocabulary[w] for w in p] for p in passages[first:end]]
         words = np.unique(np.concatenate(numbers))
         rows = np.zeros(len(weights), np.int32)
         rows[words] = np.arange(1, len(words) + 1)
@@ -149,9 +168,9 @@ def build_index(docs: DataFrame, items: list[tuple]) -> Index:
         local = [rows[ids].tolist() for ids in numbers]
         basis = latent_space(docs.sparkSession, local, own)
         points = np.stack([own[ids] @ basis[ids] for ids in local])
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
         basis[0] = 0
-        blocks.append(Block(first, rows, basis, points.astype(np.float32)))
+        least = min((own[ids] ** 2).sum() for ids in local) if first < n_short else np.inf
+        blocks.append(Block(first, rows, basis, points.astype(np.float32), (points**2).sum(axis=1), least))
     return Index(names, passages, answers, vocabulary, weights, blocks)
 
 
@@ -174,22 +193,27 @@ def search(texts: list[bytes], index: Index) -> list[tuple[int, int, float, floa
     for block in index.blocks:
         rows = block.rows[ids]
         known = np.concatenate([[0.0], np.cumsum(np.where(rows > 0, energy, 0))])
-        # Words that the block lacks are orthogonal to its passages, so this bounds the cosine.
-        near = np.flatnonzero(known[last] - known[first] >= CANDIDATE**2 * total)
+        # Words that the block lacks are orthogonal to its passages, so this bounds what can be shared.
+        near = np.flatnonzero(known[last] - known[first] >= CANDIDATE**2 * np.minimum(total, block.least))
         for part in np.array_split(near, -(-len(near) // 256)) if len(near) else []:
             point = np.array([weights[a:b] @ block.basis[rows[a:b]] for a, b in zip(first[part], last[part], strict=True)])
-            cosine = point @ block.points.T / np.sqrt(total[part])[:, None]
-            for i, j in zip(*np.nonzero(cosine >= CANDIDATE), strict=True):
+            product = point @ block.points.T
+            cosine = product / np.sqrt(total[part][:, None] * block.sizes)
+            close = cosine >= CANDIDATE
+            if block.least < np.inf:
+                close |= product >= CANDIDATE * block.sizes
+            for i, j in zip(*np.nonzero(close), strict=True):
                 text, number = int(of[part[i]]), block.first + int(j)
                 if found.get((text, number), (0, 0))[1] >= COPIED:
                     continue
                 passage, answer = index.passages[number], index.answers[number]
                 start = int(first[part[i]] - ends[text]) + len(words[text])
                 around = words[text][max(0, start - len(passage)) : start + WINDOW + len(passage)]
-                share = common_words(passage, around) / len(passage)
-                if share >= COPIED or share >= REWORDED and common_words(answer, around) >= ANSWERED * len(answer):
-                    best = found.get((text, number), (0.0, 0.0))
-                    found[text, number] = (max(best[0], float(cosine[i, j])), max(best[1], share))
+                for stretch in stretches(around, len(passage)):
+                    share = common_words(passage, stretch) / len(passage)
+                    if share >= COPIED or share >= REWORDED and common_words(answer, stretch) >= ANSWERED * len(answer):
+                        best = found.get((text, number), (0.0, 0.0))
+                        found[text, number] = (max(best[0], float(cosine[i, j])), max(best[1], share))
     return [(*key, *value) for key, value in sorted(found.items())]
 
 

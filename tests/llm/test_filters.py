@@ -99,6 +99,16 @@ def test_every_copy_is_found_in_a_large_benchmark(spark):
     assert found == {(i, 11 * i) for i in range(100)}
 
 
+def test_short_items_are_found_inside_long_texts(spark):
+    items = [sentence(2000 + i, 3 + i % 8) for i in range(80)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{sentence(7000 + i, 60)} {item} {sentence(8000 + i, 60)}" for i, item in enumerate(items)]
+    # The words of an item in order, but far apart.
+    texts.append(" ".join(f"{w} {sentence(9000 + i, 9)}" for i, w in enumerate(items[7].split())))
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.matches(frame(spark, texts), benchmark).collect()}
+    assert {(i, i) for i in range(80)} <= found and (80, 7) not in found
+
+
 def test_common_words_is_the_longest_common_subsequence():
     pick = random.Random(6)
     for _ in range(300):
