@@ -77,7 +77,7 @@ def shuffle(docs: DataFrame, shards: int = SHARDS, seed: int = 1) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A place in one of 40 shards of equal row counts for every document, with its size and checksum."""
+    """A place in one of 40 shards of equal row counts for every document, with the size and checksum of the text that arrived there."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = read_table(spark, data_dir, "documents").select("doc_id", (F.length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle(rows).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    size = (F.length(text) + 16).cast("long").alias("size")
+    return shuffle(read_table(spark, data_dir, "documents")).select("doc_id", size, F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -3,6 +3,7 @@
 import collections
 import math
 import os
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +69,14 @@ def test_pipeline_stages(spark, odd_dir, odd_docs, no_docs):
             if name != "encoding":
                 assert found.columns == docs.columns
                 docs, before = found, found.count()
+
+
+def test_whole_documents_are_sharded(spark, monkeypatch, scratch_dir):
+    texts = [sentence(i, 30) for i in range(90)] + [None]
+    frame(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    given = []
+    shuffle = sharding.shuffle
+    monkeypatch.setattr(sharding, "shuffle", lambda docs: given.append(docs.columns) or shuffle(docs))
+    rows = sharding.document_shards(spark, scratch_dir).collect()
+    assert "text" in given[0]
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in rows} == {i: (len(t or "") + 16, zlib.crc32((t or "").encode())) for i, t in enumerate(texts)}
