@@ -31,9 +31,10 @@ KINDS = [*_PATTERNS, "term"]
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})?+"
 IP_IN_RANGE = rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"
 
-#: Words of four letters or more within this many characters of a value are its context.
+#: Words within this many characters of a value are its context.
 CONTEXT = 60
-TERM = r"\p{L}[\p{L}\p{N}]{3,}+"
+#: A whole run of letters and digits with a letter in it, of any length: names can be short.
+TERM = r"(?<![\p{L}\p{N}])\p{N}*+\p{L}[\p{L}\p{N}]*+"
 #: A word must stand near the same value in this many different texts before it can reveal it.
 LEAST_TEXTS = 3
 #: Shares of a value's information content from which a word is removed or generalised.

@@ -159,6 +159,14 @@ def test_words_that_reveal_a_value_are_removed(spark):
     assert all(clean[6 + i] == t for i, t in enumerate(rest))
 
 
+def test_short_names_that_reveal_a_value_are_removed(spark):
+    # An invented person with a short name.
+    told = [f"{sentence(i, 30)} write Bob bob@example.org {sentence(50 + i, 30)}" for i in range(6)]
+    rest = [f"{sentence(100 + i, 40)} write letters" for i in range(200)]
+    clean = {r["doc_id"]: r["text"] for r in privacy.sanitise(frame(spark, [*told, *rest])).collect()}
+    assert all("Bob" not in clean[i] and "write" in clean[i] for i in range(6))
+
+
 def test_quality(odd_docs, no_docs):
     def repeated(text):
         words = text.split()
