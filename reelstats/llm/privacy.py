@@ -42,11 +42,12 @@ REMOVE, GENERALISE = 0.95, 0.85
 _SPAN = "struct<start: int, kind: int, end: int, found: string>"
 
 
-def _matches(text: Column, pattern: str, kind: int) -> Column:
+def _matches(text: Column, pattern: str | Column, kind: int) -> Column:
     """All matches as structs of start, kind, end (code points, end exclusive) and the matched text."""
     none = F.array().cast(f"array<{_SPAN}>")
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1), lambda found, gap: F.struct(found.alias("found"), F.char_length(gap).alias("gap")))
+    pairs = F.zip_with(F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1), lambda found, gap: F.struct(found.alias("found"), F.char_length(gap).alias("gap")))
 
     def add(so_far: Column, x: Column) -> Column:
         begin = so_far["at"] + x["gap"]
@@ -56,7 +57,7 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
 
     # The text after the last match has no match beside it.
     real = F.filter(pairs, lambda x: x["found"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(real, start, add, lambda x: x["spans"])).otherwise(none)
+    return F.when(F.rlike(text, pattern), F.aggregate(real, start, add, lambda x: x["spans"])).otherwise(none)
 
 
 def _digits(found: Column) -> Column:
@@ -87,20 +88,22 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(*[F.filter(_matches(text, p, k), valid(kind)) for k, (kind, p) in enumerate(_PATTERNS.items())]))
 
 
-def _context(text: Column, span: Column) -> Column:
-    """Words near a value, with their places in the text."""
-    low = F.greatest(span["start"] - CONTEXT, F.lit(0))
-    left = _matches(F.substring(text, low + 1, span["start"] - low), TERM, len(_PATTERNS))
-    right = _matches(F.substring(text, span["end"] + 1, F.lit(CONTEXT)), TERM, len(_PATTERNS))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TERM), F.lit(0))
 
-    def moved(spans: Column, by: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end"), F.lower(s["found"]).alias("found")))
 
-    return F.concat(moved(left, low), moved(right, span["end"]))
+def _context(text: Column, span: Column) -> Column:
+    """Words near a value, in lower case; words that the context cuts are left out."""
+    low = F.greatest(span["start"] - CONTEXT, F.lit(0))
+    # One more character on each side tells whether a word is cut.
+    left = F.when(low > 0, F.regexp_replace(F.substring(text, low, span["start"] - low + 1), r"^[\p{L}\p{N}]++", "")).otherwise(F.substring(text, F.lit(1), span["start"]))
+    right = F.substring(text, span["end"] + 1, F.lit(CONTEXT + 1))
+    right = F.when(F.char_length(right) > CONTEXT, F.regexp_replace(right, r"[\p{L}\p{N}]++$", "")).otherwise(right)
+    return F.transform(F.concat(_words(left), _words(right)), F.lower)
 
 
-def revealing_terms(docs: DataFrame) -> DataFrame:
-    """Places of the words that reveal a value near them: ``id, text_hash, terms``.
+def revealing_words(docs: DataFrame) -> DataFrame:
+    """``word, share``: words that reveal a value near them, with the largest share of a value's information.
 
     ``docs`` has ``id`` and ``text``.  Document frequencies of words and values
     and their joint frequency cover the whole corpus.  Words are counted within
@@ -108,22 +111,43 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     """
     mention = F.explode("found").alias("mention")
     near = docs.select("id", "text", F.xxhash64("text").alias("text_hash"), personal_data(F.col("text")).alias("found")).where(F.size("found") > 0)
-    mentions = near.select("id", "text", "text_hash", mention).select("id", "text_hash", F.lower("mention.found").alias("value"), F.explode(_context(F.col("text"), F.col("mention"))).alias("term"))
-    mentions = stored(mentions, "mentions")
-    joint = mentions.select("id", "text_hash", "value", F.col("term.found").alias("word")).distinct().groupBy("value", "word", "text_hash").count()
+    mentions = near.select("id", "text", "text_hash", mention).select("id", "text_hash", F.lower("mention.found").alias("value"), F.explode(_context(F.col("text"), F.col("mention"))).alias("word"))
+    mentions = stored(mentions.distinct(), "mentions")
+    joint = mentions.groupBy("value", "word", "text_hash").count()
     joint = joint.groupBy("value", "word").agg(F.sum("count").alias("both"), F.count("*").alias("texts"))
     values = mentions.select("id", "text_hash", "value").distinct().groupBy("value").agg(F.count("*").alias("value_docs"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("word")).groupBy("word").agg(F.count("*").alias("word_docs"))
+    words = docs.select(F.explode(F.array_distinct(F.transform(_words(F.col("text")), F.lower))).alias("word")).groupBy("word").agg(F.count("*").alias("word_docs"))
     total = docs.count()
     information = F.log2(F.lit(float(total)) / F.col("value_docs"))
     mutual = F.log2(F.lit(float(total)) * F.col("both") / (F.col("word_docs") * F.col("value_docs")))
     rules = joint.where(F.col("texts") >= LEAST_TEXTS).join(values, "value").join(words, "word").where(information > 0)
-    rules = rules.select("value", "word", (mutual / information).alias("share")).where(F.col("share") >= GENERALISE)
-    found = mentions.withColumn("word", F.col("term.found")).join(rules, ["value", "word"])
-    # The placeholder says what becomes of the word.
-    what = F.when(F.col("share") >= REMOVE, F.lit("")).otherwise(F.lit("[WORD]"))
-    span = F.struct("term.start", "term.kind", "term.end", what.alias("found"))
-    return found.groupBy("id", "text_hash").agg(F.collect_set(span).alias("terms"))
+    return rules.groupBy("word").agg(F.max(mutual / information).alias("share")).where(F.col("share") >= GENERALISE)
+
+
+def revealing_terms(docs: DataFrame) -> DataFrame:
+    """The revealing words that each text holds, near a value or not: ``id, text_hash, removed, generalised``.
+
+    The last two are patterns that match these words as they are spelled in the text, or NULL.
+    """
+    rules = stored(revealing_words(docs), "revealing_words")
+    held = docs.select("id", F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(_words(F.col("text")))).alias("found"))
+    held = held.withColumn("word", F.lower("found")).join(F.broadcast(rules), "word")
+
+    def pattern(chosen: Column) -> Column:
+        found = F.collect_set(F.when(chosen, F.col("found")))
+        return F.when(F.size(found) > 0, F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(found, "|"), F.lit(r")(?![\p{L}\p{N}])")))
+
+    remove = F.col("share") >= REMOVE
+    return held.groupBy("id", "text_hash").agg(pattern(remove).alias("removed"), pattern(~remove).alias("generalised"))
+
+
+def _terms(text: Column) -> Column:
+    """Places of the revealing words in ``text``, with what replaces them."""
+
+    def places(pattern: str, what: str) -> Column:
+        return F.transform(_matches(text, F.col(pattern), len(_PATTERNS)), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.lit(what).alias("found")))
+
+    return F.concat(places("removed", ""), places("generalised", "[WORD]"))
 
 
 def with_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,9 +160,9 @@ def with_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
-    terms = stored(revealing_terms(rows.select("id", "text")), "revealing_terms").select(F.col("id").alias("of"), "text_hash", "terms")
+    terms = stored(revealing_terms(rows.select("id", "text")), "revealing_terms").select(F.col("id").alias("of"), "text_hash", "removed", "generalised")
     same = F.col("id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("text_hash"))
-    found = rows.join(terms, same, "left").select("row", "text", "terms", personal_data(F.col("text")).alias("base"))
+    found = rows.join(terms, same, "left").select("row", "text", F.when(F.col("text_hash").isNotNull(), _terms(F.col("text"))).alias("terms"), personal_data(F.col("text")).alias("base"))
     free = F.filter("terms", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     return found.select("row", "text", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", free))).alias("spans"))
 

@@ -167,6 +167,15 @@ def test_short_names_that_reveal_a_value_are_removed(spark):
     assert all("Bob" not in clean[i] and "write" in clean[i] for i in range(6))
 
 
+def test_revealing_words_are_removed_wherever_they_stand(spark):
+    # An invented person who is also named far from the address, and in a text without it.
+    told = [f"{sentence(i, 30)} write Quillonby quill@example.org {sentence(50 + i, 30)} QUILLONBY" for i in range(6)]
+    rest = [f"{sentence(100 + i, 40)} write letters" for i in range(200)]
+    clean = {r["doc_id"]: r["text"] for r in privacy.sanitise(frame(spark, [*told, *rest, "letters of Quillonby, or Quillonbys"])).collect()}
+    assert all("quillonby" not in clean[i].lower() for i in range(6))
+    assert clean[206] == "letters of , or Quillonbys"
+
+
 def test_quality(odd_docs, no_docs):
     def repeated(text):
         words = text.split()
