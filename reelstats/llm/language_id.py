@@ -145,9 +145,13 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_lan
     """
     known = docs.select("doc_id", F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL")
     inverse = frequencies(known)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    hashed = F.xxhash64("doc_id")
+    # About twice the sample is ranked, however many documents a language has.
+    ids = known.select("doc_id", "lang").join(known.groupBy("lang").agg(F.count("*").alias("docs")), "lang")
+    ids = ids.where(F.pmod(hashed, F.lit(1 << 30)) * F.col("docs") < (2 * per_language) << 30)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(hashed, "doc_id"))
     # At most per_language ids of each language.
-    chosen = known.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= per_language).select("doc_id").distinct()
+    chosen = ids.withColumn("place", place).where(F.col("place") <= per_language).select("doc_id").distinct()
     sample = known.join(F.broadcast(chosen), "doc_id").select("text", "lang")
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
