@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import approx, cleaning, snapshots
 from reelstats.plans.catalog import cleaned_catalog
-from reelstats.sources.sinks import keyed_table_exists, read_keyed_table, upsert
+from reelstats.sources.sinks import read_keyed_table, upsert
 from reelstats.sources.tables import read_films, read_snapshots
 from reelstats.workspace import new_run_dir
 
@@ -282,12 +282,9 @@ def refreshed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_changes(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write the rows that the table of films at ``path`` lacks or holds with other values; return it as stored."""
-    if keyed_table_exists(spark, path):
-        changed = rows.subtract(read_keyed_table(spark, path).select(*rows.columns))
-    else:
-        changed = rows
-    upsert(spark, changed, path, ["movie_id"])
-    return read_keyed_table(spark, path).select(*rows.columns)
+    stored = read_keyed_table(spark, path, ["movie_id"])
+    upsert(rows if stored is None else rows.subtract(stored.select(*rows.columns)), path)
+    return read_keyed_table(spark, path, ["movie_id"]).select(*rows.columns)
 
 
 def catalog_refresh_from_snapshots(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

@@ -1,27 +1,21 @@
 """Writers of derived tables.
 
-Tables are Parquet folders.  Keyed tables that are updated in place are divided
-into hash buckets of their key (or ranges such as days).  An update writes only
-the buckets with changed keys, into a new version folder, and then publishes a
-manifest that names the current version of every bucket.  The manifest appears
-by one rename, so a job that dies at any point leaves the table as it was
-before or after its update.  One job at a time may update a table; readers keep
-the version they opened.  Older versions stay in the folder.
+Tables are Parquet folders.  A table that is updated by key only ever grows:
+each update appends whole new rows under its number, and readers take the newest
+row of each key.  An update that stopped half-way is simply made again under the
+same number, and the rows it had left are replaced by equal ones.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET_COL = "_bucket"
-VERSION_COL = "_version"
-DEFAULT_BUCKETS = 64
+UPDATE_COL = "update_no"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -29,124 +23,49 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    """``(path, file system)`` of Hadoop for a folder or file."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def find_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The rows of the Parquet table at ``path``, or None if nothing has been written there."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
-def _names(spark: SparkSession, path: str) -> list[str]:
-    folder, fs = _hadoop_path(spark, path)
-    return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+def read_keyed_table(
+    spark: SparkSession, path: str, keys: Sequence[str], only: DataFrame | None = None, before: int | None = None
+) -> DataFrame | None:
+    """The newest row of each key in the table at ``path``, or None if there is no table.
 
+    ``only`` limits it to the keys in another table, ``before`` to updates of a
+    smaller number.  NULL is a key like any other, except that ``only`` never
+    finds it.  Rows are combined in each task before the shuffle, so a key that
+    is updated very often costs no more than others.
+    """
+    rows = find_table(spark, path)
+    if rows is None:
+        return None
+    if before is not None:
+        rows = rows.where(F.col(UPDATE_COL) < before)
+    if only is not None:
+        rows = rows.join(only.select(*keys), list(keys), "left_semi")
+    rest = [c for c in rows.columns if c not in (*keys, UPDATE_COL)]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), UPDATE_COL).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the folder holds data.  A marker file is no proof: clusters may not write one, and a crash may come before it."""
-    return any(n[0] not in "_." for n in _names(spark, path))
 
+def upsert(changes: DataFrame, path: str, number: int | None = None) -> None:
+    """Insert or replace rows of a keyed table: ``changes`` has whole new rows, at most one per key.
 
-def _manifest(spark: SparkSession, path: str) -> dict | None:
-    """The newest manifest of a keyed table: its number, schema and the version of each bucket; None for no table."""
-    numbers = [int(n) for n in _names(spark, f"{path}/manifests") if n.isdigit()]
-    if not numbers:
-        return None
-    file, fs = _hadoop_path(spark, f"{path}/manifests/{max(numbers):012d}")
-    stream = fs.open(file)
-    try:
-        content = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)
-    finally:
-        stream.close()
-    return json.loads(bytes(content)) | {"number": max(numbers)}
-
-
-def _publish(spark: SparkSession, path: str, number: int, schema: T.StructType, buckets: dict[str, str]) -> None:
-    """Make a manifest visible by one rename."""
-    temp, fs = _hadoop_path(spark, f"{path}/manifests/.{uuid.uuid4().hex}")
-    final, _ = _hadoop_path(spark, f"{path}/manifests/{number:012d}")
-    out = fs.create(temp, False)
-    out.write(json.dumps({"schema": schema.jsonValue(), "buckets": buckets}).encode())
-    out.close()
-    if fs.exists(final) or not fs.rename(temp, final):
-        raise RuntimeError(f"another job has updated {path}")
-
-
-def _bucket_rows(spark: SparkSession, path: str, manifest: dict, only: set[str] | None = None) -> DataFrame:
-    schema = T.StructType.fromJson(manifest["schema"])
-    folders = [
-        f"{path}/{VERSION_COL}={version}/{BUCKET_COL}={bucket}"
-        for bucket, version in manifest["buckets"].items()
-        if only is None or bucket in only
-    ]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
-
-
-def _bucket_names(buckets: DataFrame) -> set[str]:
-    """Distinct values of the bucket column, at most the number of buckets of a table."""
-    return {str(r[0]) for r in buckets.select(BUCKET_COL).distinct().collect()}
-
-
-def keyed_table_exists(spark: SparkSession, path: str) -> bool:
-    return _manifest(spark, path.rstrip("/")) is not None
-
-
-def read_keyed_table(spark: SparkSession, path: str, buckets: DataFrame | None = None) -> DataFrame:
-    """The current rows of a keyed table; with ``buckets``, only of those named in its bucket column."""
-    path = path.rstrip("/")
-    manifest = _manifest(spark, path)
-    if manifest is None:
-        raise FileNotFoundError(f"no keyed table at {path}")
-    return _bucket_rows(spark, path, manifest, None if buckets is None else _bucket_names(buckets)).drop(BUCKET_COL)
-
-
-def upsert(
-    spark: SparkSession,
-    changes: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-    partition_value: F.Column | None = None,
-) -> None:
-    """Insert or replace rows of a keyed table by ``keys``, creating it if needed.
-
-    ``changes`` holds whole new rows, at most one per key.  Rows are placed in
-    hash buckets of ``keys``, or in the partitions named by ``partition_value``,
-    an expression over the key such as its day, for tables whose changes come in
-    a moving range of the key.  Only buckets that contain a changed key are read
-    and written, large ones by several tasks.  Keys match NULL-safely, so a NULL
-    key is one key.  Applying the same changes twice gives the same table.
+    ``number`` orders the updates.  A stream passes the number of its batch, so
+    that a batch that runs again replaces itself; by default the update comes last.
     """
-    path = path.rstrip("/")
-    part = partition_value if partition_value is not None else key_bucket(keys, buckets)
-    # The changes are read up to three times below; keep them rather than
-    # recompute their whole lineage each time.
-    staged = changes.withColumn(BUCKET_COL, part).persist()
-    try:
-        manifest = _manifest(spark, path)
-        touched = _bucket_names(staged)
-        if manifest is None:
-            manifest = {"number": 0, "buckets": {}}
-            merged = staged
-        elif touched:
-            same_key = [F.col(f"_cur.{k}").eqNullSafe(F.col(f"_new.{k}")) for k in keys]
-            current = _bucket_rows(spark, path, manifest, touched)
-            kept = current.alias("_cur").join(staged.select(*keys).alias("_new"), same_key, "left_anti")
-            merged = kept.unionByName(staged)
-        else:
-            return
-        version = f"v{uuid.uuid4().hex}"
-        if touched:
-            by_bucket = merged.hint("rebalance", F.col(BUCKET_COL))
-            by_bucket.write.partitionBy(BUCKET_COL).parquet(f"{path}/{VERSION_COL}={version}")
-        versions = manifest["buckets"] | dict.fromkeys(sorted(touched), version)
-        _publish(spark, path, manifest["number"] + 1, staged.schema, versions)
-    finally:
-        staged.unpersist()
+    if number is None:
+        rows = find_table(changes.sparkSession, path)
+        last = None if rows is None else rows.agg(F.max(UPDATE_COL)).first()[0]
+        number = 0 if last is None else last + 1
+    changes.write.mode("append").parquet(f"{path}/{UPDATE_COL}={number}")
 
 
 # CSV options under which every value reads back exactly: fields that need it

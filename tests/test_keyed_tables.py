@@ -1,8 +1,7 @@
-"""Keyed tables keep their last published state whatever happens to an update."""
+"""Keyed tables hold the newest row of each key, whatever happens to an update."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from reelstats.plans import snapshots
@@ -12,46 +11,35 @@ from tests.compare import rows_of
 
 
 def _rows(spark, path):
-    return sorted(tuple(r) for r in sinks.read_keyed_table(spark, path).collect())
+    return sorted(tuple(r) for r in sinks.read_keyed_table(spark, path, ["id"]).collect())
 
 
 def _numbers(spark, low, high, value):
     return spark.range(low, high).select("id", F.lit(value).alias("value"))
 
 
-def test_update_stopped_before_or_after_publication(spark, scratch_dir, monkeypatch):
+def test_an_update_that_stopped_is_made_again(spark, scratch_dir):
     path = f"{scratch_dir}/table"
-    publish = sinks._publish
-    sinks.upsert(spark, _numbers(spark, 0, 100, "old"), path, ["id"], buckets=4)
-    before = _rows(spark, path)
-
-    def stop_before(*args):
-        raise KeyboardInterrupt
-
-    def stop_after(*args):
-        publish(*args)
-        raise KeyboardInterrupt
-
+    sinks.upsert(_numbers(spark, 0, 100, "old"), path)
     change = _numbers(spark, 90, 110, "new")
     want = [(i, "old") for i in range(90)] + [(i, "new") for i in range(90, 110)]
-    for stop, state in ((stop_before, before), (stop_after, want)):
-        monkeypatch.setattr(sinks, "_publish", stop)
-        with pytest.raises(KeyboardInterrupt):
-            sinks.upsert(spark, change, path, ["id"], buckets=4)
-        assert _rows(spark, path) == state
-    monkeypatch.setattr(sinks, "_publish", publish)
-    sinks.upsert(spark, change, path, ["id"], buckets=4)
-    assert _rows(spark, path) == want
+    # The first run of the update left only some of its rows.
+    sinks.upsert(change.where("id % 3 = 0"), path, 1)
+    assert sinks.read_keyed_table(spark, path, ["id"], before=1).where("value = 'new'").count() == 0
+    for number in (1, 1, None):
+        sinks.upsert(change, path, number)
+        assert _rows(spark, path) == want
+    assert sinks.read_keyed_table(spark, path, ["id"], only=change).count() == 20
 
 
 def test_empty_tables_and_null_keys(spark, scratch_dir):
     path = f"{scratch_dir}/table"
-    assert not sinks.keyed_table_exists(spark, path)
+    assert sinks.read_keyed_table(spark, path, ["id"]) is None
     rows = spark.createDataFrame([(None, "a")], "id long, value string")
-    sinks.upsert(spark, rows.limit(0), path, ["id"])
-    assert sinks.keyed_table_exists(spark, path) and _rows(spark, path) == []
-    sinks.upsert(spark, rows, path, ["id"])
-    sinks.upsert(spark, rows.withColumn("value", F.lit("b")), path, ["id"])
+    sinks.upsert(rows.limit(0), path)
+    assert _rows(spark, path) == []
+    sinks.upsert(rows, path)
+    sinks.upsert(rows.withColumn("value", F.lit("b")), path)
     assert _rows(spark, path) == [(None, "b")]
 
 
