@@ -33,23 +33,18 @@ def find_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
         return None
 
 
-def read_keyed_table(
-    spark: SparkSession, path: str, keys: Sequence[str], only: DataFrame | None = None, before: int | None = None
-) -> DataFrame | None:
+def read_keyed_table(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None) -> DataFrame | None:
     """The newest row of each key in the table at ``path``, or None if there is no table.
 
-    ``only`` limits it to the keys in another table, ``before`` to updates of a
-    smaller number.  NULL is a key like any other, except that ``only`` never
-    finds it.  Rows are combined in each task before the shuffle, so a key that
-    is updated very often costs no more than others.
+    ``before`` limits it to updates of a smaller number.  NULL is a key like any
+    other.  Rows are combined in each task before the shuffle, so a key that is
+    updated very often costs no more than others.
     """
     rows = find_table(spark, path)
     if rows is None:
         return None
     if before is not None:
         rows = rows.where(F.col(UPDATE_COL) < before)
-    if only is not None:
-        rows = rows.join(only.select(*keys), list(keys), "left_semi")
     rest = [c for c in rows.columns if c not in (*keys, UPDATE_COL)]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), UPDATE_COL).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])

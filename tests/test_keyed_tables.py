@@ -29,7 +29,6 @@ def test_an_update_that_stopped_is_made_again(spark, scratch_dir):
     for number in (1, 1, None):
         sinks.upsert(change, path, number)
         assert _rows(spark, path) == want
-    assert sinks.read_keyed_table(spark, path, ["id"], only=change).count() == 20
 
 
 def test_empty_tables_and_null_keys(spark, scratch_dir):
