@@ -63,3 +63,32 @@ def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("approx_rows") >= total * share).select(
         "movie_id", "approx_rows", (F.col("approx_rows") / total).alias("share")
     )
+
+
+#: Binary logarithm of the number of registers in a stored sketch; estimates then lie within about 2 %.
+SKETCH_SIZE = 14
+
+
+def daily_film_sketches(events: DataFrame) -> DataFrame:
+    """One row per UTC crawl day with a sketch of the films crawled on it.  Copies and order of events don't matter."""
+    return events.groupBy(utc_date("crawled_at").alias("day")).agg(F.hll_sketch_agg("movie_id", SKETCH_SIZE).alias("films"))
+
+
+def films_in_period(sketches: DataFrame, first: str, last: str) -> DataFrame:
+    """About how many different films were crawled from day ``first`` to day ``last``, both included: one row, ``films``."""
+    merged = sketches.where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return merged.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("films")), F.lit(0)).alias("films"))
+
+
+def rolling_films(sketches: DataFrame, periods: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """About how many different films were crawled in the last days up to each day: ``day`` and ``films_<n>d`` for each period.
+
+    Every day from the first to the last one gets a row.  A sketch is sent to
+    the days whose periods it lies in, so the work follows the number of days.
+    """
+    ends = sketches.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+    calendar = ends.select(F.explode(F.sequence("first", "last")).alias("day"))
+    age = F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))).alias("age")
+    sent = sketches.select("day", "films", age).select(F.expr("date_add(day, age)").alias("day"), "age", "films")
+    merged = [F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("films")))).alias(f"films_{n}d") for n in periods]
+    return calendar.join(sent.groupBy("day").agg(*merged), "day", "left").na.fill(0)

@@ -1,25 +1,12 @@
-"""Films that share a title."""
+"""Films that share a title, or nearly do."""
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def folded(title: str) -> str:
-    """A title without regard to case, composition and white space."""
-    caseless = unicodedata.normalize("NFD", title).casefold()
-    return " ".join(unicodedata.normalize("NFC", caseless).split())
-
 
-@F.pandas_udf(T.StringType())
-def _folded(titles: pd.Series) -> pd.Series:
-    # Spark has no function for Unicode case folding or normal forms.
-    return titles.map(folded, na_action="ignore")
+from reelstats.functions.text import caseless_line_column
+from reelstats.sources.sinks import stored
 
 
 def same_title_films(films: DataFrame) -> DataFrame:
@@ -28,7 +15,7 @@ def same_title_films(films: DataFrame) -> DataFrame:
     Titles are counted per year first, so one that very many films share costs
     one row a task and year in the shuffles.
     """
-    named = films.select("movie_id", "title", "year", _folded("title").alias("_key")).where(F.col("_key") != "")
+    named = films.select("movie_id", "title", "year", caseless_line_column("title").alias("_key")).where(F.col("_key") != "")
     by_year = named.groupBy("_key", "year").agg(F.count("*").alias("_films"), F.min("movie_id").alias("_first"))
     years = F.map_from_entries(F.collect_list(F.when(F.col("year").isNotNull(), F.struct("year", "_films"))))
     shared = by_year.groupBy("_key").agg(
@@ -37,3 +24,56 @@ def same_title_films(films: DataFrame) -> DataFrame:
     return named.join(shared.where(F.col("title_films") > 1), "_key").select(
         "movie_id", "title", "year", "group_id", "title_films", F.try_element_at("_years", "year").alias("same_year_films")
     )
+
+
+#: Titles are near if at most one character in so many of the longer one has to change.
+NEAR = 5
+#: Lengths whose titles are cut into pieces of two characters; all others are cut into three.
+CUT_IN_TWOS = (4, 5, 8)
+
+
+def near_titles(groups: DataFrame) -> DataFrame:
+    """Pairs of different titles that at most a fifth of the longer one's length in edits turns into each other.
+
+    ``groups`` has columns ``id`` and ``title``, each title once.  Result: ``a``,
+    ``b`` (ids, ``a < b``) and ``distance``.
+
+    The shorter title of a pair is cut into more pieces than edits are allowed,
+    so at least one piece stands unchanged in the longer title, moved by no more
+    places than there are edits.  Titles therefore meet on a piece and the rounded length of the
+    shorter one, and only those that meet are compared.  No pair is missed, and
+    a title takes part with a number of rows in proportion to its length.
+    """
+    rows = groups.select(F.col("id"), F.col("title"), F.char_length("title").alias("n")).where(F.col("n") >= NEAR - 1)
+    # Lengths from 32 on are rounded down to five binary digits.
+    rounded = "{0} - IF({0} < 32, 0, {0} % shiftleft(1, length(bin({0})) - 5))"
+    size = f"IF(n IN {CUT_IN_TWOS}, 2, 3)"
+    cut = f"transform(sequence(0, n DIV {size} - 1), k -> struct(k * {size} AS place, substring(title, k * {size} + 1, {size}) AS piece))"
+    short = rows.select(F.col("id").alias("s"), F.col("n").alias("s_n"), F.expr(rounded.format("n")).alias("about"), F.expr(f"inline({cut})").alias("s_place", "piece"))
+    lengths = f"array_distinct(transform(sequence(n - n DIV {NEAR}, n), m -> {rounded.format('m')}))"
+    windows = "flatten(transform(array(2, 3), q -> transform(sequence(0, n - q), k -> struct(k AS place, substring(title, k + 1, q) AS piece))))"
+    long = rows.where(F.col("n") >= NEAR).select(F.col("id").alias("l"), F.col("n").alias("l_n"), F.explode(F.expr(lengths)).alias("about"), F.expr(windows).alias("w"))
+    long = long.select("l", "l_n", "about", F.inline("w").alias("l_place", "piece"))
+    edits = F.expr(f"l_n DIV {NEAR}")
+    met = short.join(long, ["piece", "about"]).where(
+        (F.col("l_n") - F.col("s_n")).between(0, edits) & (F.abs(F.col("l_place") - F.col("s_place")) <= edits) & (F.col("s") != F.col("l"))
+    )
+    pairs = met.select(F.least("s", "l").alias("a"), F.greatest("s", "l").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("title").alias(f"title_{side}")), side)
+    allowed = f"greatest(char_length(title_a), char_length(title_b)) DIV {NEAR}"
+    return pairs.select("a", "b", F.expr(f"levenshtein(title_a, title_b, CAST({allowed} AS INT))").alias("distance")).where("distance > 0")
+
+
+def near_title_films(films: DataFrame) -> DataFrame:
+    """Pairs of title groups whose titles are nearly the same: misspelt or decorated entries of one title.
+
+    ``films`` has one row for each film.  Titles that differ in case, spacing or
+    composition only make one group, named by its least film id.
+    """
+    named = films.select("movie_id", caseless_line_column("title").alias("title")).where(F.col("title") != "")
+    groups = stored(named.groupBy("title").agg(F.min("movie_id").alias("id"), F.count("*").alias("films")), "title_groups")
+    found = near_titles(groups)
+    for side in ("a", "b"):
+        found = found.join(groups.select(F.col("id").alias(side), F.col("films").alias(f"films_{side}")), side)
+    return found.select(F.col("a").alias("group_a"), F.col("b").alias("group_b"), "distance", "films_a", "films_b")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import display_cut
-from reelstats.operators import cleaning, genres, profiling, reports, titles
+from reelstats.operators import cleaning, genres, profiling, reports, search, titles
 from reelstats.operators.relational import run_sql
 from reelstats.sources.sinks import write_table
 from reelstats.sources.tables import CATALOG_SCHEMA, read_films, read_genre_names
@@ -514,3 +514,18 @@ SELECT *, CAST(ROUND(CAST(rating_score - peer_mean AS DECIMAL(28, 9)), 2) AS DOU
 def same_title_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films that share a title under different ids: likely duplicates if of one year, else remakes."""
     return titles.same_title_films(cleaning.latest_record(read_films(spark, data_dir)))
+
+
+def near_title_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of titles that are nearly but not quite the same, with the films that have them."""
+    return titles.near_title_films(cleaning.latest_record(read_films(spark, data_dir)))
+
+
+SEARCHES = ("Ka lo", "龙夜雪", "VEN 梦 tor", "zzzz")
+
+
+def film_search_job(spark: SparkSession, data_dir: str, index_dir: str | None = None, searches: tuple[str, ...] = SEARCHES) -> DataFrame:
+    """Index all synopses in ``index_dir`` and answer ``searches`` from the index, ten films each."""
+    index = index_dir or new_run_dir(spark, "synopsis_index")
+    search.write_index(cleaning.latest_record(read_films(spark, data_dir)), index)
+    return search.search_index(spark, index, searches)

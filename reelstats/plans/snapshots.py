@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import approx, cleaning, snapshots
 from reelstats.plans.catalog import cleaned_catalog
-from reelstats.sources.sinks import read_keyed_table, upsert
+from reelstats.sources.sinks import read_keyed_table, upsert, write_table
 from reelstats.sources.tables import read_films, read_snapshots
 from reelstats.workspace import new_run_dir
 
@@ -274,6 +274,13 @@ SELECT *, CAST(ROUND(CAST(catalog_score - event_score AS DECIMAL(28, 9)), 1) AS
 """
 
 
+def rolling_crawled_films(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """How many different films were crawled in the last 7 and 30 days, for every day, from one stored sketch a day."""
+    path = table_dir or new_run_dir(spark, "film_sketches")
+    write_table(approx.daily_film_sketches(read_snapshots(spark, data_dir)), path)
+    return approx.rolling_films(spark.read.parquet(path))
+
+
 def refreshed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current catalogue rows with newer score and vote count from later crawls (not written)."""
     base = cleaning.latest_record(read_films(spark, data_dir))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstats.workspace import new_run_dir
+
 UPDATE_COL = "update_no"
 
 
@@ -23,6 +25,16 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder of the session's shared folder, and read from there.
+
+    What follows doesn't compute it again, also after an executor is lost.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def find_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The rows of the Parquet table at ``path``, or None if nothing has been written there."""
     try:
