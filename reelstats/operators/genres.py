@@ -7,10 +7,11 @@ and Unicode form matter) in the genre lookup table.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.columns import first_token, split_tokens, strip_space
+from reelstats.functions.columns import decade_label, first_token, split_tokens, strip_space
 from reelstats.operators.joins import sized_broadcast
 
 
@@ -90,3 +91,57 @@ def genre_pair_counts(cleaned: DataFrame, genre_names: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("_p.genre_a").alias("genre_a"), F.col("_p.genre_b").alias("genre_b")).agg(
         F.count("*").alias("movie_count"), F.avg("rating_score").alias("avg_rating")
     )
+
+
+def catalog_subtotals(cleaned: DataFrame, genre_names: DataFrame, start: int = 1950, stop: int = 2026) -> DataFrame:
+    """Rows, mean score and votes by decade, main genre and region, with all subtotals and the grand total.
+
+    ``by_decade``, ``by_genre`` and ``by_region`` tell which columns a row is
+    divided by, so a missing value differs from a subtotal.  A catalogue row
+    counts once in each result row, however many regions it lists: it takes part
+    once for all regions and once for each of them.
+    """
+    decade = F.when(F.col("year").between(start, stop - 1), decade_label("year")).alias("decade")
+    rows = cleaned.select(decade, strip_space(first_token("genres")).alias("token"), "regions", "rating_score", "rating_count")
+    listed = F.array_distinct(F.coalesce(split_tokens("regions"), F.array().cast("array<string>")))
+    regions = F.when(F.size(listed) > 0, listed).otherwise(F.array(F.lit(None).cast("string")))
+    marked = F.transform(regions, lambda r: F.struct(F.lit(True).alias("by_region"), r.alias("region")))
+    whole = F.array(F.struct(F.lit(False).alias("by_region"), F.lit(None).cast("string").alias("region")))
+    rows = rows.join(_lookup(genre_names), "token", "left").select("decade", "genre", "rating_score", "rating_count", F.inline(F.concat(whole, marked)))
+    region = [F.col("by_region"), F.col("region")]
+    sets = [[*region, *map(F.col, more)] for more in ((), ("decade",), ("genre",), ("decade", "genre"))]
+    totals = rows.groupingSets(sets, *region, "decade", "genre").agg(
+        (F.grouping("decade") == 0).alias("by_decade"),
+        (F.grouping("genre") == 0).alias("by_genre"),
+        F.count("*").alias("movie_count"),
+        F.avg("rating_score").alias("avg_rating"),
+        F.sum("rating_count").alias("total_ratings"),
+    )
+    return totals.select("by_decade", "by_genre", "by_region", "decade", "genre", "region", "movie_count", "avg_rating", "total_ratings")
+
+
+def genre_region_sets(films: DataFrame, genre_names: DataFrame, least_percent: int = 1) -> DataFrame:
+    """Sets of two or more canonical genres and regions that at least ``least_percent`` of all films have together.
+
+    ``films`` has one row for each film.  Sets of any size are found by FP-growth.  ``lift`` tells
+    how much more often a set occurs than if its items were independent.
+    """
+    count = films.count()
+    tokens = films.select("movie_id", F.explode(split_tokens("genres")).alias("token")).join(_lookup(genre_names), "token")
+    named = tokens.where("genre IS NOT NULL").select("movie_id", F.concat(F.lit("g"), "genre").alias("item"))
+    placed = films.select("movie_id", F.explode(split_tokens("regions")).alias("region")).select("movie_id", F.concat(F.lit("r"), "region").alias("item"))
+    baskets = named.unionByName(placed).groupBy("movie_id").agg(F.collect_set("item").alias("items"))
+    # FP-growth takes its limit as a share of the baskets, and films without items have none.
+    least, size = max(1, -(-count * least_percent // 100)), max(1, baskets.count())
+    if least > size:
+        least = size + 1
+    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / size)).fit(baskets).freqItemsets.where(F.col("freq") >= least)
+    found = found.select("items", (F.col("freq") / count).alias("share"), F.col("freq").alias("films"))
+    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("share").alias("alone"))
+    sets = found.where(F.size("items") > 1)
+    chance = sets.select("items", F.explode("items").alias("item")).join(single, "item").groupBy("items").agg(F.product("alone").alias("chance"))
+
+    def of_kind(kind: str):
+        return F.array_sort(F.transform(F.filter("items", lambda i: F.left(i, F.lit(1)) == kind), lambda i: F.substr(i, F.lit(2))))
+
+    return sets.join(chance, "items").select(of_kind("g").alias("genres"), of_kind("r").alias("regions"), "films", "share", (F.col("share") / F.col("chance")).alias("lift"))

@@ -529,3 +529,29 @@ def film_search_job(spark: SparkSession, data_dir: str, index_dir: str | None =
     index = index_dir or new_run_dir(spark, "synopsis_index")
     search.write_index(cleaning.latest_record(read_films(spark, data_dir)), index)
     return search.search_index(spark, index, searches)
+
+
+def catalog_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report of the cleaned catalogue by decade, main genre and region with all subtotals and the grand total."""
+    return genres.catalog_subtotals(cleaned_catalog(spark, data_dir), read_genre_names(spark, data_dir))
+
+
+CATALOG_SUBTOTALS_SQL = CLEANED_CATALOG_SQL + """,
+r AS (SELECT row_number() OVER () AS rid, rating_score, rating_count, g.genre,
+             CASE WHEN year BETWEEN 1950 AND 2025 THEN (year // 10 * 10) || 's' END AS decade,
+             list_distinct(list_filter(list_transform(string_split(regions, '/'), x -> trim(x)), x -> x <> '')) AS listed
+      FROM cleaned c LEFT JOIN genre_names g ON trim(split_part(c.genres, '/', 1)) = g.token),
+e AS (SELECT * EXCLUDE listed, unnest(CASE WHEN len(listed) > 0 THEN listed ELSE [NULL] END) AS region FROM r)
+SELECT grouping(decade) = 0 AS by_decade, grouping(genre) = 0 AS by_genre, false AS by_region, decade, genre, NULL AS region,
+       count(*) AS movie_count, avg(rating_score) AS avg_rating, CAST(sum(rating_count) AS BIGINT) AS total_ratings
+FROM r GROUP BY CUBE (decade, genre)
+UNION ALL
+SELECT grouping(decade) = 0, grouping(genre) = 0, true, decade, genre, region,
+       count(*), avg(rating_score), CAST(sum(rating_count) AS BIGINT)
+FROM e GROUP BY region, CUBE (decade, genre)
+"""
+
+
+def genre_region_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres and production regions that at least one film in a hundred has together, and how much more often than by chance."""
+    return genres.genre_region_sets(cleaning.latest_record(read_films(spark, data_dir)), read_genre_names(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import approx, cleaning, snapshots
+from reelstats.operators import approx, cleaning, shifts, snapshots
 from reelstats.plans.catalog import cleaned_catalog
 from reelstats.sources.sinks import read_keyed_table, upsert, write_table
 from reelstats.sources.tables import read_films, read_snapshots
@@ -274,6 +274,28 @@ SELECT *, CAST(ROUND(CAST(catalog_score - event_score AS DECIMAL(28, 9)), 1) AS
 """
 
 
+def score_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each film, when its observed score shifted most lastingly, and by how much."""
+    return shifts.score_shifts(read_snapshots(spark, data_dir))
+
+
+SCORE_SHIFTS_SQL = DEDUP_EVENTS_SQL + """,
+s AS (SELECT movie_id, crawled_at, snapshot_id, CAST(rating_score AS DECIMAL(30, 15)) AS score FROM ev
+      WHERE rating_score IS NOT NULL AND CAST(rating_score AS VARCHAR) <> 'nan'),
+p AS (SELECT movie_id, crawled_at, snapshot_id, count(*) OVER f AS n, sum(score) OVER f AS total,
+             count(*) OVER w AS a, sum(score) OVER w AS before
+      FROM s WINDOW f AS (PARTITION BY movie_id), w AS (PARTITION BY movie_id ORDER BY crawled_at, snapshot_id
+                                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+m AS (SELECT *, n - a AS b, CAST(before AS DOUBLE) / a AS m1, CAST(total - before AS DOUBLE) / (n - a) AS m2
+      FROM p WHERE a >= 5 AND n - a >= 5),
+x AS (SELECT *, (m2 - m1) * (m2 - m1) * a * b / n AS weight FROM m),
+t AS (SELECT *, max(weight) OVER (PARTITION BY movie_id) AS most FROM x)
+SELECT movie_id, crawled_at AS shift_at, a AS events_before, b AS events_after, m1 AS mean_before, m2 AS mean_after, m2 - m1 AS shift
+FROM t WHERE most > 1e-9 AND weight >= most - 1e-9
+QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY crawled_at, snapshot_id) = 1
+"""
+
+
 def rolling_crawled_films(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """How many different films were crawled in the last 7 and 30 days, for every day, from one stored sketch a day."""
     path = table_dir or new_run_dir(spark, "film_sketches")
