@@ -12,8 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstats.functions.columns import is_missing
+from reelstats.operators.relational import filter_not_null, filter_null, filter_range
 from reelstats.sources.tables import CATALOG_COLUMNS
 
 
@@ -45,11 +47,12 @@ def impute_mean(df: DataFrame, col: str = "rating_score", source: DataFrame | No
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows where every listed column is non-NULL; empty and blank strings stay."""
-    cond = F.lit(True)
+    """Keep rows where every listed column has a value: not NULL, and not NaN in numeric columns; empty and blank strings stay."""
+    kept = filter_not_null(df, cols)
     for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            kept = kept.where(~F.isnan(c))
+    return kept
 
 
 def clean_catalog(films: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def clean_catalog(films: DataFrame) -> DataFrame:
 
 def missing_score_rows(films: DataFrame) -> DataFrame:
     """Rows whose score is NULL (NaN is a value here, not missing)."""
-    return films.where(F.col("rating_score").isNull())
+    return filter_null(films, "rating_score")
 
 
 def exact_duplicates(films: DataFrame) -> DataFrame:
@@ -90,9 +93,8 @@ def training_rows(films: DataFrame, after_year: int = 1900, keep: Sequence[str]
     """
     cols = ["movie_id", "title", "rating_score", "rating_count", "year", "genres", "crawled_at"]
     extra = [c for c in keep if c not in cols]
-    return drop_missing(films, ["rating_score", "rating_count", "year", "genres"]).where(
-        F.col("year") > after_year
-    ).select(*cols, *extra)
+    complete = filter_not_null(films, ["rating_score", "rating_count", "year", "genres"])
+    return filter_range(complete, "year", gt=after_year).select(*cols, *extra)
 
 
 __all__ = [

@@ -6,7 +6,9 @@ column pruning of these steps down to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,17 +25,12 @@ def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(query)
 
 
-def project(df: DataFrame, *cols: str | Column, **derived: Column) -> DataFrame:
-    """Keep ``cols`` and add the named expressions of ``derived``."""
-    return df.select(*cols, *[expr.alias(name) for name, expr in derived.items()])
-
-
 def filter_null(df: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` is NULL (NaN is a value, not NULL)."""
     return df.where(F.col(col).isNull())
 
 
-def filter_not_null(df: DataFrame, cols: list[str] | tuple[str, ...]) -> DataFrame:
+def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where every listed column is non-NULL; NaN passes."""
     cond = F.lit(True)
     for c in cols:

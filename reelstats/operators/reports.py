@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.columns import decade_label, first_token, round_half_up, split_tokens
 from reelstats.operators.ranking import number_rows, rank_in_group, top_n
+from reelstats.operators.relational import filter_not_null, filter_range
+
 
 def best_first() -> list:
     """Score descending, then movie_id and crawl time ascending."""
@@ -21,7 +23,7 @@ def best_first() -> list:
 def yearly_stats(cleaned: DataFrame, after_year: int = 1900) -> DataFrame:
     """Per year after ``after_year``: row count, unrounded mean score, sum of vote counts."""
     return (
-        cleaned.where(F.col("year") > after_year)
+        filter_range(cleaned, "year", gt=after_year)
         .groupBy("year")
         .agg(
             F.count("*").alias("movie_count"),
@@ -38,7 +40,7 @@ def recent_years(cleaned: DataFrame, n: int = 10, after_year: int = 1900) -> Dat
 
 
 def _decade_rows(cleaned: DataFrame, start: int, stop: int) -> DataFrame:
-    return cleaned.where((F.col("year") >= start) & (F.col("year") < stop)).withColumn("decade", decade_label("year"))
+    return filter_range(cleaned, "year", ge=start, lt=stop).withColumn("decade", decade_label("year"))
 
 
 def decade_trend(cleaned: DataFrame, start: int = 1950, stop: int = 2026) -> DataFrame:
@@ -87,7 +89,7 @@ def runtime_by_decade(cleaned: DataFrame, start: int = 1950, stop: int = 2026) -
 
 def top_rated_popular(cleaned: DataFrame, n: int = 20, votes_above: int = 100_000) -> DataFrame:
     """The ``n`` best scores among rows with more than ``votes_above`` ratings, numbered."""
-    popular = cleaned.where(F.col("rating_count") > votes_above)
+    popular = filter_range(cleaned, "rating_count", gt=votes_above)
     top = top_n(popular, best_first(), n, "position")
     return top.select(
         F.col("position").cast("int"), "movie_id", "title", "year", "rating_score", "rating_count"
@@ -95,9 +97,9 @@ def top_rated_popular(cleaned: DataFrame, n: int = 20, votes_above: int = 100_00
 
 
 def _genre_rows(cleaned: DataFrame, votes_above: int | None) -> DataFrame:
-    rows = cleaned.where(F.col("genres").isNotNull())
+    rows = filter_not_null(cleaned, ["genres"])
     if votes_above is not None:
-        rows = rows.where(F.col("rating_count") > votes_above)
+        rows = filter_range(rows, "rating_count", gt=votes_above)
     return rows.withColumn("main_genre", first_token("genres"))
 
 

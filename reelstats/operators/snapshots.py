@@ -384,3 +384,23 @@ def last_seen_scores(films: DataFrame, events: DataFrame) -> DataFrame:
         F.col("_match.v").alias("event_score"),
         round_half_up(F.col("catalog_score") - F.col("_match.v"), 1).alias("score_gap"),
     )
+
+
+def next_seen_scores(cases: DataFrame, events: DataFrame) -> DataFrame:
+    """``cases`` (``movie_id, crawled_at`` and more) with the first score that an event of the film showed later; others are left out.
+
+    A case meets the events of its own day.  If none is later, the first scored
+    event of the film's next such day counts, found on a table of days, so a film's
+    events are never gathered as a whole.
+    """
+    seen = events.where(~is_missing("rating_score")).select("movie_id", utc_date("crawled_at").alias("_day"), _ordered("rating_score").alias("_event"))
+    rows = cases.withColumn("_day", utc_date("crawled_at"))
+    first = seen.groupBy("movie_id", "_day").agg(F.min("_event").alias("_first"))
+    days = first.unionByName(rows.select("movie_id", "_day"), allowMissingColumns=True).groupBy("movie_id", "_day").agg(F.min("_first").alias("_first"))
+    later = Window.partitionBy("movie_id").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    next_day = days.select("movie_id", "_day", F.first("_first", ignorenulls=True).over(later).alias("_next"))
+    met = rows.select("movie_id", "_day", "crawled_at").join(seen, ["movie_id", "_day"]).where(F.col("_event.crawled_at") > F.col("crawled_at"))
+    same_day = met.groupBy("movie_id", "crawled_at").agg(F.min("_event").alias("_same"))
+    found = rows.join(next_day, ["movie_id", "_day"], "left").join(same_day, ["movie_id", "crawled_at"], "left")
+    true = F.coalesce("_same", "_next")
+    return found.where(true.isNotNull()).withColumn("true_score", true.getField("v")).drop("_day", "_next", "_same")

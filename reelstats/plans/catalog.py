@@ -539,7 +539,7 @@ def catalog_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 CATALOG_SUBTOTALS_SQL = CLEANED_CATALOG_SQL + """,
 r AS (SELECT row_number() OVER () AS rid, rating_score, rating_count, g.genre,
              CASE WHEN year BETWEEN 1950 AND 2025 THEN (year // 10 * 10) || 's' END AS decade,
-             list_distinct(list_filter(list_transform(string_split(regions, '/'), x -> trim(x)), x -> x <> '')) AS listed
+             list_distinct(list_filter(list_transform(string_split(regions, '/'), lambda x: trim(x)), lambda x: x <> '')) AS listed
       FROM cleaned c LEFT JOIN genre_names g ON trim(split_part(c.genres, '/', 1)) = g.token),
 e AS (SELECT * EXCLUDE listed, unnest(CASE WHEN len(listed) > 0 THEN listed ELSE [NULL] END) AS region FROM r)
 SELECT grouping(decade) = 0 AS by_decade, grouping(genre) = 0 AS by_genre, false AS by_region, decade, genre, NULL AS region,

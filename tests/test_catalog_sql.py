@@ -38,6 +38,7 @@ CASES = [
     (catalog.catalog_preview, catalog.CATALOG_PREVIEW_SQL),
     (catalog.films_exact_duplicates, catalog.FILMS_EXACT_DUPLICATES_SQL),
     (catalog.sql_genre_peers, catalog.SQL_GENRE_PEERS_SQL),
+    (catalog.catalog_subtotals, catalog.CATALOG_SUBTOTALS_SQL),
     (catalog.films_latest_record, catalog.FILMS_LATEST_RECORD_SQL),
 ]
 

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
-
-from reelstats.operators import relational
+from reelstats.operators import cleaning, relational
 
 
 def _rows(spark):
@@ -24,10 +22,15 @@ def test_filters(spark):
     assert sorted(r.id for r in relational.filter_range(df, "year", ge=1900, lt=2026).collect()) == [2, 3]
 
 
-def test_project_and_sql(spark):
+def test_missing_numbers_are_dropped_but_train_as_given(spark):
+    df = _rows(spark)
+    assert sorted(r.id for r in cleaning.drop_missing(df, ["year", "score"]).collect()) == [1, 5]
+    films = df.selectExpr("id AS movie_id", "'' AS title", "score AS rating_score", "1L AS rating_count", "year", "'Drama' AS genres", "now() AS crawled_at")
+    assert sorted(r.movie_id for r in cleaning.training_rows(films).collect()) == [3, 5]
+
+
+def test_sql(spark):
     df = _rows(spark)
-    out = relational.project(df, "id", next_year=F.col("year") + 1).where("id = 1").first()
-    assert (out.id, out.next_year) == (1, 1900)
     got = relational.run_sql(
         spark, "WITH a AS (SELECT * FROM t WHERE year > 1900) SELECT count(*) AS n, max(score) AS m FROM a", t=df
     ).first()

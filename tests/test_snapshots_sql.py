@@ -27,6 +27,7 @@ CASES = [
     (snapshots.source_disagreement, snapshots.SOURCE_DISAGREEMENT_SQL),
     (snapshots.score_change_events, snapshots.SCORE_CHANGE_EVENTS_SQL),
     (snapshots.weekly_trending_films, snapshots.WEEKLY_TRENDING_FILMS_SQL),
+    (snapshots.score_shifts, snapshots.SCORE_SHIFTS_SQL),
     (snapshots.catalog_score_check, snapshots.CATALOG_SCORE_CHECK_SQL),
     (snapshots.refreshed_catalog, snapshots.CATALOG_REFRESH_FROM_SNAPSHOTS_SQL),
     (snapshots.catalog_refresh_from_snapshots, snapshots.CATALOG_REFRESH_FROM_SNAPSHOTS_SQL),
