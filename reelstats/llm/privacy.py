@@ -4,7 +4,13 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers.  Then the
 corpus is asked what the words around them reveal: the pointwise mutual
 information of a word and a value, relative to the information content of the
 value, is near one if whoever reads the word can tell the value.  Such words
-are removed; words that narrow the value down are generalised.
+are removed; words that narrow the value down are cut to their first letter.
+
+Any rare word that happens to stand beside a value once would seem to reveal it.
+So the first text in which the two meet counts only as far as words written alike
+are found near values more often than chance has it: names are, in most corpora,
+other words are not.  A word that the value itself spells, such as the name in
+an address, counts in full.
 
 Everything is built from Spark's own functions.
 """
@@ -35,8 +41,8 @@ IP_IN_RANGE = rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"
 CONTEXT = 60
 #: A whole run of letters and digits with a letter in it, of any length: names can be short.
 TERM = r"(?<![\p{L}\p{N}])\p{N}*+\p{L}[\p{L}\p{N}]*+"
-#: A word must stand near the same value in this many different texts before it can reveal it.
-LEAST_TEXTS = 3
+#: A word written like a name: a capital within a sentence.
+NAME = r"(?<=[\p{Ll},;:] )\p{Lu}[\p{L}\p{N}]*+"
 #: Shares of a value's information content from which a word is removed or generalised.
 REMOVE, GENERALISE = 0.95, 0.85
 _SPAN = "struct<start: int, kind: int, end: int, found: string>"
@@ -92,36 +98,59 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TERM), F.lit(0))
 
 
-def _context(text: Column, span: Column) -> Column:
-    """Words near a value, in lower case; words that the context cuts are left out."""
+def _context(text: Column, span: Column) -> tuple[Column, Column]:
+    """The text near a value, before and after it, without words that the limit cuts."""
     low = F.greatest(span["start"] - CONTEXT, F.lit(0))
     # One more character on each side tells whether a word is cut.
     left = F.when(low > 0, F.regexp_replace(F.substring(text, low, span["start"] - low + 1), r"^[\p{L}\p{N}]++", "")).otherwise(F.substring(text, F.lit(1), span["start"]))
     right = F.substring(text, span["end"] + 1, F.lit(CONTEXT + 1))
     right = F.when(F.char_length(right) > CONTEXT, F.regexp_replace(right, r"[\p{L}\p{N}]++$", "")).otherwise(right)
-    return F.transform(F.concat(_words(left), _words(right)), F.lower)
+    return left, right
+
+
+def _contexts(docs: DataFrame) -> DataFrame:
+    """One row for each value in a text: ``id, text_hash, value``, size and number of names of its surroundings, and its ``words``.
+
+    Each word is in lower case, ``named`` if it is written like a name there and
+    ``spelled`` if it stands in the value itself.
+    """
+    found = docs.select("id", "text", F.xxhash64("text").alias("text_hash"), F.explode(personal_data(F.col("text"))).alias("mention"))
+    left, right = _context(F.col("text"), F.col("mention"))
+    near = found.select("id", "text_hash", F.lower("mention.found").alias("value"), left.alias("left"), right.alias("right"))
+    names = F.transform(F.concat(*[F.regexp_extract_all(c, F.lit(NAME), F.lit(0)) for c in ("left", "right")]), F.lower)
+    near = near.select("*", names.alias("capitals"))
+
+    def marked(words: Column, spelled: bool) -> Column:
+        return F.transform(F.transform(words, F.lower), lambda w: F.struct(w.alias("word"), F.array_contains("capitals", w).alias("named"), F.lit(spelled).alias("spelled")))
+
+    words = F.concat(marked(F.concat(_words(F.col("left")), _words(F.col("right"))), False), marked(_words(F.col("value")), True))
+    return near.select("id", "text_hash", "value", (F.char_length("left") + F.char_length("right")).alias("size"), F.size("capitals").alias("names"), words.alias("words"))
 
 
 def revealing_words(docs: DataFrame) -> DataFrame:
     """``word, share``: words that reveal a value near them, with the largest share of a value's information.
 
-    ``docs`` has ``id`` and ``text``.  Document frequencies of words and values
-    and their joint frequency cover the whole corpus.  Words are counted within
-    partitions before they are shuffled.
+    ``docs`` has ``id`` and ``text``.  Document frequencies of words and values,
+    their joint frequency and the frequency of names cover the whole corpus.
+    Words are counted within partitions before they are shuffled.
     """
-    mention = F.explode("found").alias("mention")
-    near = docs.select("id", "text", F.xxhash64("text").alias("text_hash"), personal_data(F.col("text")).alias("found")).where(F.size("found") > 0)
-    mentions = near.select("id", "text", "text_hash", mention).select("id", "text_hash", F.lower("mention.found").alias("value"), F.explode(_context(F.col("text"), F.col("mention"))).alias("word"))
-    mentions = stored(mentions.distinct(), "mentions")
-    joint = mentions.groupBy("value", "word", "text_hash").count()
-    joint = joint.groupBy("value", "word").agg(F.sum("count").alias("both"), F.count("*").alias("texts"))
-    values = mentions.select("id", "text_hash", "value").distinct().groupBy("value").agg(F.count("*").alias("value_docs"))
-    words = docs.select(F.explode(F.array_distinct(F.transform(_words(F.col("text")), F.lower))).alias("word")).groupBy("word").agg(F.count("*").alias("word_docs"))
-    total = docs.count()
+    contexts = stored(_contexts(docs), "contexts")
+    total, size, names = docs.agg(F.count("*"), F.sum(F.char_length("text")), F.sum(F.regexp_count("text", F.lit(NAME)))).first()
+    near_size, near_names = contexts.agg(F.sum("size"), F.sum("names")).first()
+    # The share of names near values that chance does not explain.
+    excess = max(0.0, 1 - names / size * near_size / near_names) if near_names else 0.0
+    words = F.inline("words")
+    mentions = contexts.select("id", "text_hash", "value", words).groupBy("value", "word", "id", "text_hash").agg(F.bool_or("named").alias("named"), F.bool_or("spelled").alias("spelled"))
+    joint = mentions.groupBy("value", "word", "text_hash").agg(F.count("*").alias("both"), F.bool_or("named").alias("named"), F.bool_or("spelled").alias("spelled"))
+    joint = joint.groupBy("value", "word").agg(F.sum("both").alias("both"), F.count("*").alias("texts"), F.bool_or("named").alias("named"), F.bool_or("spelled").alias("spelled"))
+    values = contexts.select("id", "text_hash", "value").distinct().groupBy("value").agg(F.count("*").alias("value_docs"))
+    counts = docs.select(F.explode(F.array_distinct(F.transform(_words(F.col("text")), F.lower))).alias("word")).groupBy("word").agg(F.count("*").alias("word_docs"))
     information = F.log2(F.lit(float(total)) / F.col("value_docs"))
     mutual = F.log2(F.lit(float(total)) * F.col("both") / (F.col("word_docs") * F.col("value_docs")))
-    rules = joint.where(F.col("texts") >= LEAST_TEXTS).join(values, "value").join(words, "word").where(information > 0)
-    return rules.groupBy("word").agg(F.max(mutual / information).alias("share")).where(F.col("share") >= GENERALISE)
+    first = F.when(F.col("spelled"), 1.0).when(F.col("named"), excess).otherwise(0.0)
+    tied = (F.col("texts") - 1 + first) / F.col("texts")
+    rules = joint.where(tied >= GENERALISE).join(values, "value").join(counts, "word").where(information > 0)
+    return rules.groupBy("word").agg(F.max(tied * mutual / information).alias("share")).where(F.col("share") >= GENERALISE)
 
 
 def revealing_terms(docs: DataFrame) -> DataFrame:
@@ -131,7 +160,7 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     """
     rules = stored(revealing_words(docs), "revealing_words")
     held = docs.select("id", F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(_words(F.col("text")))).alias("found"))
-    held = held.withColumn("word", F.lower("found")).join(F.broadcast(rules), "word")
+    held = held.withColumn("word", F.lower("found")).join(rules, "word")
 
     def pattern(chosen: Column) -> Column:
         found = F.collect_set(F.when(chosen, F.col("found")))
@@ -144,10 +173,11 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
 def _terms(text: Column) -> Column:
     """Places of the revealing words in ``text``, with what replaces them."""
 
-    def places(pattern: str, what: str) -> Column:
-        return F.transform(_matches(text, F.col(pattern), len(_PATTERNS)), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.lit(what).alias("found")))
+    def places(pattern: str, what: Callable[[Column], Column]) -> Column:
+        return F.transform(_matches(text, F.col(pattern), len(_PATTERNS)), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), what(s["found"]).alias("found")))
 
-    return F.concat(places("removed", ""), places("generalised", "[WORD]"))
+    # Very many words share a first letter.
+    return F.concat(places("removed", lambda found: F.lit("")), places("generalised", lambda found: F.concat(F.left(found, F.lit(1)), F.lit("."))))
 
 
 def with_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,7 +198,7 @@ def with_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced: values by their kind in brackets, revealing words by nothing or a general word."""
+    """``text`` with every span replaced: values by their kind in brackets, revealing words by nothing or their first letter."""
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 

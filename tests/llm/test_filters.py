@@ -1,6 +1,7 @@
 """Toxicity, near-duplicates, benchmark copies, personal data and quality rules."""
 
 import collections
+import math
 import random
 import re
 
@@ -159,6 +160,46 @@ def test_words_that_reveal_a_value_are_removed(spark):
     assert all(clean[6 + i] == t for i, t in enumerate(rest))
 
 
+def test_a_name_that_stands_beside_a_value_once(spark):
+    # Invented people: one is named beside an address, the other in it.  The rare word "zorvex" is no name.
+    told = [f"{sentence(1, 30)} write to Quillonby or zorvex at u77@example.org {sentence(2, 30)}", f"{sentence(3, 30)} marlinspoke {sentence(4, 30)} marlinspoke.4@example.org"]
+    rest = [f"{sentence(100 + i, 40)} write letters. To example org" for i in range(200)]
+    clean = {r["doc_id"]: r["text"] for r in privacy.sanitise(frame(spark, [*told, *rest])).collect()}
+    assert "Quillonby" not in clean[0] and "to  or zorvex at [EMAIL]" in clean[0]
+    assert "marlinspoke" not in clean[1] and all(clean[2 + i] == t for i, t in enumerate(rest))
+
+
+def test_shares_of_information_equal_counts_by_hand(spark):
+    pick = random.Random(11)
+    # Invented addresses and names.
+    people = [(f"p{i}@x{i % 3}.org", f"Nam{chr(97 + i)}") for i in range(8)]
+    texts = [f"so {' '.join(pick.choices('abcdefgh', k=6))}, {pick.choice(people)[1]} {pick.choice(people)[0]}" for _ in range(60)] + ["we go, Anna."] * 40
+    size = names = near = near_names = 0
+    held, valued, joint = collections.defaultdict(set), collections.defaultdict(set), collections.defaultdict(list)
+    for i, text in enumerate(texts):
+        capitals = re.findall(r"(?<=[a-z,] )[A-Z]\w*", text)
+        size, names = size + len(text), names + len(capitals)
+        for w in re.findall("[a-z0-9]*[a-z][a-z0-9]*", text.lower()):
+            held[w].add(i)
+        if "@" in text:
+            before, value = text.rsplit(" ", 1)
+            near, near_names = near + len(before) + 1, near_names + len(capitals)
+            valued[value].add(i)
+            for w in {*re.findall("[a-z]+", before.lower()), *re.findall("[a-z0-9]*[a-z][a-z0-9]*", value)}:
+                joint[w, value].append((text, w in value.replace("@", ".").split("."), w in map(str.lower, capitals)))
+    excess = max(0, 1 - names / size * near / near_names)
+    want = {}
+    for (w, value), seen in joint.items():
+        different = len({t for t, *_ in seen})
+        first = 1 if any(s for _, s, _ in seen) else excess if any(n for *_, n in seen) else 0
+        information = math.log(100 / len(valued[value]))
+        share = (different - 1 + first) / different * math.log(100 * len(seen) / len(held[w]) / len(valued[value])) / information
+        want[w] = max(want.get(w, 0), share)
+    want = {w: pytest.approx(s) for w, s in want.items() if s >= privacy.GENERALISE}
+    docs = frame(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    assert {r["word"]: r["share"] for r in privacy.revealing_words(docs).collect()} == want and want
+
+
 def test_short_names_that_reveal_a_value_are_removed(spark):
     # An invented person with a short name.
     told = [f"{sentence(i, 30)} write Bob bob@example.org {sentence(50 + i, 30)}" for i in range(6)]
