@@ -1,12 +1,14 @@
 """Documents that contain benchmark passages, also reworded ones.
 
-Passages are compared in latent spaces: randomised singular value decompositions
-of the benchmark's TF-IDF passages, with term weights counted over the whole
-corpus.  Passages are decomposed in blocks that are no larger than the rank of
-their space, so a benchmark of any size is represented exactly.  Every window of
-every document is projected into each space; windows close to a benchmark
-passage are candidates.  A candidate is confirmed by the
-longest common subsequence of words and, if it is reworded, by the answer.
+Passages are cut into pieces as long as the windows that documents are read in.
+Pieces and windows are compared in latent spaces: randomised singular value
+decompositions of the pieces' TF-IDF vectors, with term weights counted over the
+whole corpus.  A space has fewer dimensions than pieces, all of equal weight, and
+words that the benchmark lacks vanish in it.  So a window that holds half of a
+piece's words among new ones still points the same way.  Close windows are
+candidates, confirmed by the longest common subsequence of words and, if
+reworded, by the answer.  Exact copies are also looked up directly, by the rarest
+word of each passage, so that none depends on the latent space.
 """
 
 from __future__ import annotations
@@ -25,10 +27,12 @@ from pyspark.sql import functions as F
 from reelstats.llm.common import bytes_of, keep_rows, read_table, slices
 
 WINDOW, STRIDE = 32, 8
-#: Dimensions of a latent space, and the passages that share one: each is then represented exactly.
-LATENT = 256
-#: The cosine from which a window is a candidate; for short passages, the share of their weight that it holds.
-CANDIDATE = 0.5
+#: Pieces that share a latent space, and the share of their weight that its dimensions keep.
+PIECES, KEPT = 256, 0.9
+#: The cosine from which a window is a candidate; for short passages, the share of them that it holds.
+CANDIDATE = 0.55
+#: The least share of a window's weight that must lie on words of the benchmark.
+KNOWN = 0.25
 #: Passages of fewer words lie whole in some window, where other words could hide them from the cosine.
 SHORT = WINDOW - STRIDE + 2
 #: Passages of fewer words must be found within a stretch three times as long as they are.
@@ -72,14 +76,14 @@ def stretches(text: list[bytes], length: int) -> list[list[bytes]]:
 
 @dataclass
 class Block:
-    """At most ``LATENT`` passages in a latent space of their own."""
+    """At most ``PIECES`` pieces of passages in a latent space of their own."""
 
-    first: int  # number of the first passage
+    of: np.ndarray  # number of each piece's passage
     rows: np.ndarray  # the basis row of each word of the vocabulary; 0 is any word that the block lacks
     basis: np.ndarray  # words of the block x latent; row 0 is zero
-    points: np.ndarray  # passages x latent
+    points: np.ndarray  # pieces x latent
     sizes: np.ndarray  # squared lengths of the points
-    least: float  # the least sum of squared word weights of a passage if they are short, else infinite
+    least: float  # the least sum of squared word weights of a piece if they are short, else infinite
 
 
 @dataclass
@@ -92,6 +96,7 @@ class Index:
     vocabulary: dict[bytes, int]  # from 1; 0 is any other word
     weights: np.ndarray  # inverse document frequencies
     blocks: list[Block]
+    anchors: dict[int, list[tuple[int, int]]]  # rarest words of passages, with passage number and place
 
 
 def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> tuple[int, dict[bytes, int]]:
@@ -112,15 +117,14 @@ def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> tuple[int,
     return found.pop(b"", 0), found
 
 
-def latent_space(spark: SparkSession, passages: list[list[int]], weights: np.ndarray, seed: int = 3) -> np.ndarray:
-    """An orthonormal basis of the leading right singular vectors of the passages' TF-IDF matrix.
+def latent_space(spark: SparkSession, pieces: list[list[int]], weights: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """The leading right singular vectors of the pieces' TF-IDF matrix, each divided by its singular value, and the pieces as points.
 
     Each task multiplies its rows with a random test matrix and back, so the
-    sum over tasks is the matrix's Gram product with it; one decomposition of
-    that small product gives the basis.
+    sum over tasks is the matrix's Gram product with it.  That gives a small space,
+    in which the decomposition is completed.
     """
-    size = min(LATENT, len(weights))
-    test = np.random.default_rng(seed).normal(size=(len(weights), size))
+    test = np.random.default_rng(seed).normal(size=(len(weights), min(len(pieces), len(weights))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(test)
@@ -130,48 +134,72 @@ def latent_space(spark: SparkSession, passages: list[list[int]], weights: np.nda
                 np.add.at(total, ids, row[:, None] * (row @ test[ids]))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["product"])
 
-    rows = spark.createDataFrame([(p,) for p in passages], "ids array<int>").repartition(min(8, -(-len(passages) // 1000)))
+    rows = spark.createDataFrame([(p,) for p in pieces], "ids array<int>").repartition(4)
     product = sum(np.frombuffer(r["product"]).reshape(test.shape) for r in rows.mapInArrow(run, "product binary").toLocalIterator())
-    left, values, _ = np.linalg.svd(product, full_matrices=False)
-    return left[:, values > values[0] * 1e-9].astype(np.float32)
+    space, _ = np.linalg.qr(product)
+    points, values, turn = np.linalg.svd(np.stack([weights[ids] @ space[ids] for ids in pieces]), full_matrices=False)
+    kept = int(np.searchsorted(np.cumsum(values**2), KEPT * (values**2).sum())) + 1
+    return (space @ (turn[:kept].T / values[:kept])).astype(np.float32), points[:, :kept].astype(np.float32)
+
+
+def pieces_of(length: int) -> list[tuple[int, int]]:
+    """Where to cut a passage: parts as long as a window, overlapping by half."""
+    starts = range(0, max(1, length - WINDOW // 2), WINDOW // 2)
+    return [(max(0, min(k, length - WINDOW)), min(length, k + WINDOW)) for k in starts]
 
 
 def build_index(docs: DataFrame, items: list[tuple]) -> Index:
     """An index of ``(id, text, answer)`` items, with word weights from all of ``docs``.
 
-    Without an answer, the item's last sentence has to do.  Long items are cut
+    Without an answer, the item's last sentence has to do, or its end if that is
+    longer than a fifth of the item.  Long items are cut
     into passages that overlap by half.  Items without a word are left out.
     """
     found = []
     for name, text, answer in items:
         words = words_of((text or "").encode())
-        last = answer or ([s for s in re.split(r"[.!?\n]+", text or "") if words_of(s.encode())] or [""])[-1]
+        sentences = [part for s in re.split(r"[.!?\n]+", text or "") if (part := words_of(s.encode()))]
+        last = words_of(answer.encode()) if answer else sentences[-1][-max(1, len(words) // 5) :] if sentences else []
         for start in range(0, max(1, len(words) - WINDOW), 2 * WINDOW):
             if part := words[start : start + 4 * WINDOW]:
-                found.append((name, part, words_of(last.encode())))
-    # Short passages come first and have blocks of their own.
-    found.sort(key=lambda f: len(f[1]) >= SHORT)
+                found.append((name, part, last))
     names, passages, answers = ([f[k] for f in found] for k in range(3))
     vocabulary = {w: i for i, w in enumerate(sorted({w for p in passages for w in p}), 1)}
     total, counts = document_frequencies(docs, set(vocabulary))
     weights = np.log((total + 1) / (np.array([total, *[counts.get(w, 0) for w in vocabulary]]) + 0.5)).clip(0.01)
     weights[0] = np.sqrt(np.mean(weights[1:] ** 2)) if vocabulary else 1.0
+    numbers = [[vocabulary[w] for w in p] for p in passages]
+    anchors: dict[int, list[tuple[int, int]]] = {}
+    for k, ids in enumerate(numbers):
+        place = int(np.argmax(weights[ids]))
+        anchors.setdefault(ids[place], []).append((k, place))
     blocks = []
-    n_short = sum(len(p) < SHORT for p in passages)
-    for first in [*range(0, n_short, LATENT), *range(n_short, len(passages), LATENT)]:
-        end = min(first + LATENT, n_short if first < n_short else len(passages))
-        numbers = [[vocabulary[w] for w in p] for p in passages[first:end]]
-        words = np.unique(np.concatenate(numbers))
-        rows = np.zeros(len(weights), np.int32)
-        rows[words] = np.arange(1, len(words) + 1)
-        own = np.append(0.0, weights[words])
-        local = [rows[ids].tolist() for ids in numbers]
-        basis = latent_space(docs.sparkSession, local, own)
-        points = np.stack([own[ids] @ basis[ids] for ids in local])
-        basis[0] = 0
-        least = min((own[ids] ** 2).sum() for ids in local) if first < n_short else np.inf
-        blocks.append(Block(first, rows, basis, points.astype(np.float32), (points**2).sum(axis=1), least))
-    return Index(names, passages, answers, vocabulary, weights, blocks)
+    for short in (True, False):
+        pieces = [(k, ids[a:b]) for k, ids in enumerate(numbers) if (len(ids) < SHORT) == short for a, b in pieces_of(len(ids))]
+        for part in batched(pieces, PIECES):
+            words = np.unique(np.concatenate([ids for _, ids in part]))
+            rows = np.zeros(len(weights), np.int32)
+            rows[words] = np.arange(1, len(words) + 1)
+            own = np.append(0.0, weights[words])
+            basis, points = latent_space(docs.sparkSession, [rows[ids].tolist() for _, ids in part], own)
+            basis[0] = 0
+            least = min((weights[ids] ** 2).sum() for _, ids in part) if short else np.inf
+            blocks.append(Block(np.array([k for k, _ in part]), rows, basis, points, (points**2).sum(axis=1), least))
+    return Index(names, passages, answers, vocabulary, weights, blocks, anchors)
+
+
+def exact_copies(words: list[list[bytes]], ids: np.ndarray, index: Index) -> Iterator[tuple[int, int]]:
+    """Text and passage numbers of all passages that stand unchanged in a text."""
+    rare = np.zeros(len(index.weights), bool)
+    rare[list(index.anchors)] = True
+    ends = np.cumsum([len(w) for w in words])
+    for at in np.flatnonzero(rare[ids]).tolist():
+        text = int(np.searchsorted(ends, at, side="right"))
+        here = at - int(ends[text]) + len(words[text])
+        for number, place in index.anchors[int(ids[at])]:
+            passage = index.passages[number]
+            if here >= place and words[text][here - place : here - place + len(passage)] == passage:
+                yield text, number
 
 
 def search(texts: list[bytes], index: Index) -> list[tuple[int, int, float, float]]:
@@ -179,6 +207,7 @@ def search(texts: list[bytes], index: Index) -> list[tuple[int, int, float, floa
     words = [words_of(t) for t in texts]
     ends = np.cumsum([len(w) for w in words])
     ids = np.fromiter(map(index.vocabulary.get, chain.from_iterable(words), repeat(0)), np.int32, int(ends[-1]))
+    found: dict[tuple[int, int], tuple[float, float]] = {copy: (1.0, 1.0) for copy in exact_copies(words, ids, index)}
     weights = index.weights[ids]
     energy = weights**2
     every = np.concatenate([[0.0], np.cumsum(energy)])
@@ -189,21 +218,19 @@ def search(texts: list[bytes], index: Index) -> list[tuple[int, int, float, floa
     first = np.concatenate(firsts)
     last = np.minimum(first + WINDOW, ends[of])
     total = every[last] - every[first]
-    found: dict[tuple[int, int], tuple[float, float]] = {}
     for block in index.blocks:
         rows = block.rows[ids]
         known = np.concatenate([[0.0], np.cumsum(np.where(rows > 0, energy, 0))])
-        # Words that the block lacks are orthogonal to its passages, so this bounds what can be shared.
-        near = np.flatnonzero(known[last] - known[first] >= CANDIDATE**2 * np.minimum(total, block.least))
+        near = np.flatnonzero(known[last] - known[first] >= KNOWN * np.minimum(total, block.least))
         for part in np.array_split(near, -(-len(near) // 256)) if len(near) else []:
             point = np.array([weights[a:b] @ block.basis[rows[a:b]] for a, b in zip(first[part], last[part], strict=True)])
             product = point @ block.points.T
-            cosine = product / np.sqrt(total[part][:, None] * block.sizes)
+            cosine = product / np.sqrt((point**2).sum(axis=1)[:, None] * block.sizes + 1e-12)
             close = cosine >= CANDIDATE
             if block.least < np.inf:
                 close |= product >= CANDIDATE * block.sizes
             for i, j in zip(*np.nonzero(close), strict=True):
-                text, number = int(of[part[i]]), block.first + int(j)
+                text, number = int(of[part[i]]), int(block.of[j])
                 if found.get((text, number), (0, 0))[1] >= COPIED:
                     continue
                 passage, answer = index.passages[number], index.answers[number]

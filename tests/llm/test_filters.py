@@ -92,6 +92,26 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_most_reworded_items_are_found_and_the_answer_decides(spark):
+    pick = random.Random(8)
+    items = [sentence(3000 + i, 30 + i % 30) + "." for i in range(150)]
+    other = sentence(1, 5000).split()
+    texts, wrong = [], []
+    for i, item in enumerate(items):
+        words = item[:-1].split()
+        first = len(words) * 4 // 5
+        changed = [pick.choice(other) if k < first and pick.random() < (0.25, 0.33)[i % 2] else w for k, w in enumerate(words)]
+        around = [sentence(10_000 + i, 40), sentence(20_000 + i, 40)]
+        texts.append(" ".join([around[0], *changed, around[1]]))
+        # The same words with a new end, which holds the answer.
+        wrong.append(" ".join([around[0], *words[: len(words) * 7 // 10], *[f"new{k}" for k in range(40)]]))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.matches(frame(spark, [*texts, *wrong]), benchmark).collect()}
+    for rate in (0, 1):
+        assert sum((i, i) in found for i in range(rate, 150, 2)) >= 0.9 * 75
+    assert all(d == i for d, i in found)
+
+
 def test_every_copy_is_found_in_a_large_benchmark(spark):
     items = [sentence(1000 + i, 24) for i in range(1100)]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
