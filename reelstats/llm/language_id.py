@@ -147,7 +147,8 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_lan
     inverse = frequencies(known)
     hashed = F.xxhash64("doc_id")
     # About twice the sample is ranked, however many documents a language has.
-    ids = known.select("doc_id", "lang").join(known.groupBy("lang").agg(F.count("*").alias("docs")), "lang")
+    # One row for each language, as many as the model has columns.
+    ids = known.select("doc_id", "lang").join(F.broadcast(known.groupBy("lang").agg(F.count("*").alias("docs"))), "lang")
     ids = ids.where(F.pmod(hashed, F.lit(1 << 30)) * F.col("docs") < (2 * per_language) << 30)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(hashed, "doc_id"))
     # At most per_language ids of each language.
