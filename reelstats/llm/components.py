@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from reelstats.llm.common import stored
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    """Every node with the least of its neighbours and itself."""
-    return links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+def _least_neighbours(links: DataFrame, job: str) -> DataFrame:
+    """Every node with the least of its neighbours and itself, stored, as Spark splits no skewed join with an aggregate."""
+    return stored(links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), job)
 
 
 def connected_components(links: DataFrame, job: str = "components") -> DataFrame:
@@ -27,8 +27,8 @@ def connected_components(links: DataFrame, job: str = "components") -> DataFrame
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.join(_least_neighbours(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        small = large.join(_least_neighbours(large), "a")
+        large = both.join(_least_neighbours(both, job), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        small = large.join(_least_neighbours(large, job), "a")
         links = small.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("l"))
         links = stored(links.select("l.*").where("a != b").distinct(), job)
         # Links are a set; when its size and a sum over its hashes stay, so do the links.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,6 @@ from reelstats.llm.common import bytes_of, read_table, slices, stored
 from reelstats.llm.components import connected_components
 
 SHINGLE_WORDS, MAX_BITS, SEED = 4, 4, 42
-SEGMENTS = 3
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
 
@@ -71,12 +71,27 @@ def _lookups(part: Column, segment: int, ball: list[int]) -> Column:
     return F.transform(F.filter(near, lambda v: v >= part), lambda v: F.struct(F.lit(segment).alias("segment"), v.alias("value")))
 
 
-def links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
+def segments_for(count: int, max_bits: int) -> int:
+    """The number of segments with the fewest lookups and random matches for so many fingerprints.
+
+    More fingerprints need longer and so fewer segments, else ever more of them would agree in one by chance.
+    """
+
+    def work(segments: int) -> float:
+        width, radius = 64 // segments, max_bits // segments
+        return segments * sum(comb(width, r) for r in range(radius + 1)) * (1 + count / 2**width)
+
+    return min(range(2, max_bits + 2), key=work)
+
+
+def links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int | None = None) -> DataFrame:
     """Pairs ``a, b`` of distinct fingerprints in ``prints.fingerprint`` that differ in at most ``max_bits`` bits.
 
     A pair may come more than once.  Of two values that differ in a segment, the
     one with the lower segment value looks up the other, which halves the work.
+    The number of ``segments`` follows the number of fingerprints by default.
     """
+    segments = segments or segments_for(prints.count(), max_bits)
     edges = np.linspace(0, 64, segments + 1).astype(int).tolist()
     table, asked = [], []
     for k, (low, high) in enumerate(zip(edges, edges[1:], strict=False)):
@@ -89,6 +104,32 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS)
     return lookups.select("a", "key.*").join(stored_values.select("b", "key.*"), ["segment", "value"]).where((F.col("a") != F.col("b")) & (differ <= max_bits)).select("a", "b")
 
 
+def spanning_links(pairs: DataFrame) -> DataFrame:
+    """Pairs that connect the same fingerprints as ``pairs``, of which each task returns fewer than it has seen fingerprints.
+
+    A group of many different near copies is linked by very many pairs, which need not be stored.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def root(x: int) -> int:
+            while (up := above.setdefault(x, x)) != x:
+                above[x] = x = above[up]
+            return x
+
+        for batch in batches:
+            kept = []
+            for a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (x := root(a)) != (y := root(b)):
+                    above[x] = y
+                    kept.append((a, b))
+            if kept:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*kept, strict=True)], ["a", "b"])
+
+    return pairs.mapInArrow(run, "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -103,11 +144,13 @@ def near_duplicates(
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     prints = stored(fingerprints(rows, shingle_words, "id"), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    member = connected_components(links(distinct, max_bits), "near_duplicates").withColumnRenamed("node", "fingerprint")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct_fingerprints")
+    member = connected_components(spanning_links(links(distinct, max_bits)), "near_duplicates").withColumnRenamed("node", "fingerprint")
     first = distinct.join(member, "fingerprint").groupBy("component").agg(F.min("least").alias("first"))
     linked = member.join(first, "component").select("fingerprint", "first")
     named = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("first", "least").alias("component_id"))
+    # Spark splits the rows of a fingerprint that very many texts share only if the other side is no aggregate.
+    named = stored(named, "named_fingerprints")
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
@@ -115,14 +158,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """The rows of ``docs`` without those whose component holds a smaller ``doc_id``.
 
     Of rows that repeat a ``doc_id`` one stays.  Rows without an id can't be
-    told apart and all stay.
+    told apart and all stay.  Only texts of repeated ids are put in order.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    later = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    rest = docs.join(later, "doc_id", "left_anti")
+    found = near_duplicates(docs, shingle_words, max_bits).where("doc_id IS NOT NULL")
+    later = F.bool_or(F.col("doc_id") != F.col("component_id")).alias("later")
+    marks = found.groupBy("doc_id").agg(later, F.count("*").alias("rows")).where("later OR rows > 1")
+    marks = stored(marks, "near_duplicate_marks")
+    once = docs.where("doc_id IS NOT NULL").join(marks, "doc_id", "left_anti")
+    repeated = docs.join(marks.where("NOT later").select("doc_id"), "doc_id", "left_semi")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return rest.select("doc_id", row, place.alias("place")).where("place = 1 OR doc_id IS NULL").select("row.*")
+    firsts = repeated.select("doc_id", row, place.alias("place")).where("place = 1").select("row.*")
+    return once.select(*[F.col(f"`{c}`") for c in docs.columns]).union(firsts).union(docs.where("doc_id IS NULL"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

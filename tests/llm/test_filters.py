@@ -61,6 +61,13 @@ def test_links_find_every_close_pair(spark):
     assert found == {frozenset((a, b)) for a in prints for b in prints if a != b and (a ^ b).bit_count() <= 4}
 
 
+def test_longer_segments_for_more_fingerprints(spark):
+    assert [simhash.segments_for(n, 4) for n in (1000, 10**6, 10**10)] == [5, 3, 2]
+    pairs = [(a, b) for a in range(0, 60, 3) for b in range(a + 3, 60, 3)] + [(100, 101)]
+    kept = simhash.spanning_links(spark.createDataFrame(pairs, "a long, b long").coalesce(1)).collect()
+    assert len(kept) == 20 and set(map(tuple, kept)) <= set(pairs)
+
+
 def test_near_duplicates(spark, odd_docs, no_docs):
     base = sentence(8, 300).split()
     texts = [" ".join(base[:k] + ["changed"] + base[k:]) for k in range(0, 300, 30)] + [sentence(i, 40) for i in range(20, 30)] + [None, "", "One two", "one TWO"]
