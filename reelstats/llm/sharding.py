@@ -55,7 +55,8 @@ def shuffle(docs: DataFrame, shards: int = SHARDS, seed: int = 1) -> DataFrame:
     """
     spark = docs.sparkSession
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]).alias("row")
-    mixed = docs.select(row).select("row", F.xxhash64("row", F.lit(seed)).alias("key")).sortWithinPartitions("key")
+    # The key comes from the row's place, not from what it holds, so that repeated rows part.
+    mixed = docs.select(row, F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)).alias("key")).sortWithinPartitions("key")
     # The id's upper bits number the partition, the lower 33 the row in it.
     numbered = mixed.select("row", F.monotonically_increasing_id().alias("id"))
     local = stored(numbered.select("row", F.shiftright("id", 33).alias("part"), F.col("id").bitwiseAND(F.lit((1 << 33) - 1)).alias("at")), "sharding")
