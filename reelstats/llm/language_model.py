@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.common import bytes_of, id_bucket, read_table, stored
 
-#: Text in a chunk, and chunks whose counts a shard sums, on average.
-CHUNK_BYTES = 4 << 20
+#: Text in a chunk, and the least number of chunks, so that little text is deleted at once.
+CHUNK_BYTES, LEAST_CHUNKS = 4 << 20, 16
 #: Context frequencies fall into buckets by powers of two, the last of which is open.
 BUCKETS = 24
 #: One chunk in so many is deleted to learn the mixture weights.
@@ -200,7 +200,7 @@ def score(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    chunks = -(-size // CHUNK_BYTES) or 1
+    chunks = max(LEAST_CHUNKS, -(-size // CHUNK_BYTES))
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)).cast("int"))
     asked = dealt.groupBy("chunk").applyInArrow(_requests(chunks), "shard int, chunk int, words binary, word_counts binary, pairs binary, pair_counts binary")
     answers = asked.groupBy("shard").applyInArrow(_answers, "chunk int, shard int, word_sums binary, pair_sums binary, known long, tokens long")

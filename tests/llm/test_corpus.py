@@ -5,6 +5,7 @@ import math
 import os
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,36 @@ def test_scores(spark, odd_docs, no_docs, monkeypatch):
     assert language_model.score(no_docs, F.lit(True)).count() == 0
 
 
+def test_scores_equal_a_model_by_hand(spark, monkeypatch):
+    weights = np.random.default_rng(3).dirichlet([1, 1, 1], language_model.BUCKETS)
+    learned = []
+    monkeypatch.setattr(language_model, "mixture_weights", lambda cells, counts, even: learned.append(counts.sum()) or weights)
+    texts = [*[sentence(i % 37, 30) for i in range(120)], None, "", "UNSEEN words"]
+    rows = language_model.score(frame(spark, texts), F.col("doc_id") % 5 != 0).collect()
+    words, pairs = collections.Counter(), collections.Counter()
+    tokens = [[*(t or "").lower().split(), None] for t in texts]
+    for i, text in enumerate(tokens):
+        if i % 5:
+            words.update(text)
+            pairs.update(zip([None, *text], text))
+    for r in rows:
+        want = 0
+        for before, word in zip([None, *tokens[r["doc_id"]]], tokens[r["doc_id"]]):
+            context = words[before]
+            mixed = weights[math.ceil(math.log2(context + 1))] * [min(1, pairs[before, word] / max(context, 1)), words[word] / words.total(), 1 / (len(words) + 1)]
+            want += math.log10(mixed.sum())
+        assert r["score"] == pytest.approx(want)
+    # Weights are learned from small tables too.
+    assert 0 < learned[0] < words.total() / 2
+
+
+def test_equal_rows_reach_all_shards(spark):
+    rows = sharding.shuffle(frame(spark, ["same"] * 1000).select("text").repartition(3), 40).collect()
+    assert collections.Counter(r["shard"] for r in rows) == dict.fromkeys(range(40), 25)
+    place = frame(spark, [*["same"] * 900, *["other"] * 100]).select("text").coalesce(1)
+    assert sum(any(r["shard"] == s and r["text"] == "other" for r in sharding.shuffle(place, 40).collect()) for s in range(40)) > 30
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_pipeline_stages(spark, odd_dir, odd_docs, no_docs):
     for docs in (spark.read.parquet(f"{odd_dir}/documents.parquet"), odd_docs, no_docs):
