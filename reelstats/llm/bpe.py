@@ -21,8 +21,8 @@ from reelstats.llm.common import read_table, slices, texts_of, tokenizer_file
 from reelstats.llm.pretokens import cut
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Text that is encoded at once.
-ENCODED_BYTES = 4 << 20
+#: Text that is encoded at once; arrays of several times its size are needed.
+ENCODED_BYTES = 1 << 20
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.bpe import ENCODED_BYTES, PackedIds, encode_texts, packed_column
+from reelstats.llm.bpe import PackedIds, encode_texts, packed_column
 from reelstats.llm.common import read_table, slices, texts_of, tokenizer_file
 from reelstats.workspace import new_run_dir
 
@@ -101,7 +101,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: bytes, end_id: int = END
             _caches.clear()
             _caches[key] = LibraryIds(content)
         start = 0
-        for batch in slices(batches, ENCODED_BYTES):
+        for batch in slices(batches):
             ids, bounds, *_ = encode_texts(texts_of(batch.column(1)), _caches[key])
             ids = np.insert(ids, bounds[1:], end_id).astype(np.int32)
             bounds = bounds + np.arange(len(bounds))
