@@ -157,7 +157,7 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """Replace ``ids`` by ``decoded``, the bytes that the ids stand for; other columns stay."""
+    """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
     at = encoded.columns.index("ids")
     kept = [c for c in encoded.columns if c != "decoded"]
