@@ -40,7 +40,7 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     ranks = tokenizer_file(bpe.RANK_FILE)
     ids = bpe.encode(docs, ranks).withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
     # Ids are stored before they are decoded, so that a core runs one Python worker at a time.
-    return bpe.decode(stored(ids, "corpus_ids").withColumn("token_ids", F.col("ids")), ranks).select("doc_id", F.col("decoded").cast("string").alias("text"), "n_tokens", "token_ids", "offsets")
+    return bpe.decode(stored(ids, "corpus_ids"), ranks).select("doc_id", F.col("decoded").cast("string").alias("text"), "n_tokens", F.col("ids").alias("token_ids"), "offsets")
 
 
 STAGES = [
