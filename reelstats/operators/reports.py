@@ -56,6 +56,17 @@ def decade_trend(cleaned: DataFrame, start: int = 1950, stop: int = 2026) -> Dat
     )
 
 
+def score_quartiles_by_year(cleaned: DataFrame) -> DataFrame:
+    """Per release year after 1900: row count and exact score quartiles, interpolated between neighbouring scores.
+
+    Spark counts equal scores in each task first.  Scores have one decimal, so a
+    year costs about a hundred counts a task, however many films it has.
+    """
+    quartiles = F.percentile("rating_score", F.array(*map(F.lit, (0.25, 0.5, 0.75))))
+    found = cleaned.where(F.col("year") > 1900).groupBy("year").agg(F.count("*").alias("movie_count"), quartiles.alias("_q"))
+    return found.select("year", "movie_count", *[F.col("_q")[k].alias(c) for k, c in enumerate(("p25", "p50", "p75"))])
+
+
 def runtime_by_decade(cleaned: DataFrame, start: int = 1950, stop: int = 2026) -> DataFrame:
     """Per decade of ``start <= year < stop``: rows with a running time of a minute or more, its mean and median.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.text import caseless_line_column
+from reelstats.operators.components import connected_components
 from reelstats.sources.sinks import stored
 
 
@@ -32,11 +33,12 @@ NEAR = 5
 CUT_IN_TWOS = (4, 5, 8)
 
 
-def near_titles(groups: DataFrame) -> DataFrame:
+def near_titles(groups: DataFrame, *within: str) -> DataFrame:
     """Pairs of different titles that at most a fifth of the longer one's length in edits turns into each other.
 
     ``groups`` has columns ``id`` and ``title``, each title once.  Result: ``a``,
-    ``b`` (ids, ``a < b``) and ``distance``.
+    ``b`` (ids, ``a < b``) and ``distance``.  Only titles that agree in the
+    columns ``within`` are compared; each title then stands once for their values.
 
     The shorter title of a pair is cut into more pieces than edits are allowed,
     so at least one piece stands unchanged in the longer title, moved by no more
@@ -44,18 +46,18 @@ def near_titles(groups: DataFrame) -> DataFrame:
     shorter one, and only those that meet are compared.  No pair is missed, and
     a title takes part with a number of rows in proportion to its length.
     """
-    rows = groups.select(F.col("id"), F.col("title"), F.char_length("title").alias("n")).where(F.col("n") >= NEAR - 1)
+    rows = groups.select("id", "title", *within, F.char_length("title").alias("n")).where(F.col("n") >= NEAR - 1)
     # Lengths from 32 on are rounded down to five binary digits.
     rounded = "{0} - IF({0} < 32, 0, {0} % shiftleft(1, length(bin({0})) - 5))"
     size = f"IF(n IN {CUT_IN_TWOS}, 2, 3)"
     cut = f"transform(sequence(0, n DIV {size} - 1), k -> struct(k * {size} AS place, substring(title, k * {size} + 1, {size}) AS piece))"
-    short = rows.select(F.col("id").alias("s"), F.col("n").alias("s_n"), F.expr(rounded.format("n")).alias("about"), F.expr(f"inline({cut})").alias("s_place", "piece"))
+    short = rows.select(*within, F.col("id").alias("s"), F.col("n").alias("s_n"), F.expr(rounded.format("n")).alias("about"), F.expr(f"inline({cut})").alias("s_place", "piece"))
     lengths = f"array_distinct(transform(sequence(n - n DIV {NEAR}, n), m -> {rounded.format('m')}))"
     windows = "flatten(transform(array(2, 3), q -> transform(sequence(0, n - q), k -> struct(k AS place, substring(title, k + 1, q) AS piece))))"
-    long = rows.where(F.col("n") >= NEAR).select(F.col("id").alias("l"), F.col("n").alias("l_n"), F.explode(F.expr(lengths)).alias("about"), F.expr(windows).alias("w"))
-    long = long.select("l", "l_n", "about", F.inline("w").alias("l_place", "piece"))
+    long = rows.where(F.col("n") >= NEAR).select(*within, F.col("id").alias("l"), F.col("n").alias("l_n"), F.explode(F.expr(lengths)).alias("about"), F.expr(windows).alias("w"))
+    long = long.select(*within, "l", "l_n", "about", F.inline("w").alias("l_place", "piece"))
     edits = F.expr(f"l_n DIV {NEAR}")
-    met = short.join(long, ["piece", "about"]).where(
+    met = short.join(long, ["piece", "about", *within]).where(
         (F.col("l_n") - F.col("s_n")).between(0, edits) & (F.abs(F.col("l_place") - F.col("s_place")) <= edits) & (F.col("s") != F.col("l"))
     )
     pairs = met.select(F.least("s", "l").alias("a"), F.greatest("s", "l").alias("b")).distinct()
@@ -77,3 +79,33 @@ def near_title_films(films: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         found = found.join(groups.select(F.col("id").alias(side), F.col("films").alias(f"films_{side}")), side)
     return found.select(F.col("a").alias("group_a"), F.col("b").alias("group_b"), "distance", "films_a", "films_b")
+
+
+def film_works(films: DataFrame) -> DataFrame:
+    """``films`` (one row each) with the work that each belongs to: ``movie_id, title, year, work_id, work_films``.
+
+    Films of one year after 1900 with the same or nearly the same title are one
+    work, also if only a chain of such titles joins them.  A work is named by its
+    least film id.  Films without a title or such a year are works of their own.
+    Films of equal title and year are counted as one entry before titles are compared.
+    """
+    named = films.select("movie_id", "title", "year", caseless_line_column("title").alias("_key"))
+    named = stored(named, "named_films")
+    usable = named.where((F.col("_key") != "") & (F.col("year") > 1900))
+    entries = stored(usable.groupBy("year", "_key").agg(F.min("movie_id").alias("id"), F.count("*").alias("films")), "title_entries")
+    links = near_titles(entries.select("id", "year", F.col("_key").alias("title")), "year")
+    chained = connected_components(links.select("a", "b"), "works").withColumnRenamed("node", "id")
+    joined = entries.join(chained, "id", "left").select("year", "_key", F.coalesce("component", "id").alias("work_id"), "films")
+    sizes = joined.groupBy("work_id").agg(F.sum("films").alias("work_films"))
+    # Stored, as Spark splits a join on a very common title only if the other side is no aggregate.
+    works = stored(joined.select("year", "_key", "work_id").join(sizes, "work_id"), "title_works")
+    return named.join(works, ["year", "_key"], "left").select(
+        "movie_id", "title", "year", F.coalesce("work_id", "movie_id").alias("work_id"), F.coalesce("work_films", F.lit(1)).alias("work_films")
+    )
+
+
+def newest_of_work(films: DataFrame, works: DataFrame) -> DataFrame:
+    """One row for each work: ``work_id`` and the columns of its film that was crawled last, the least id among equals."""
+    rows = films.join(works.select("movie_id", "work_id"), "movie_id")
+    newest = F.max_by(F.struct(*films.columns), F.struct(F.col("crawled_at"), -F.col("movie_id")))
+    return rows.groupBy("work_id").agg(newest.alias("_film")).select("work_id", "_film.*")

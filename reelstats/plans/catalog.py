@@ -370,6 +370,18 @@ GROUP BY a.genre, b.genre
 """
 
 
+def score_quartiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release year after 1900: row count and exact score quartiles."""
+    return reports.score_quartiles_by_year(cleaned_catalog(spark, data_dir)).orderBy("year")
+
+
+SCORE_QUARTILES_BY_YEAR_SQL = CLEANED_CATALOG_SQL + """
+SELECT year, count(*) AS movie_count,
+       quantile_cont(rating_score, 0.25) AS p25, quantile_cont(rating_score, 0.5) AS p50, quantile_cont(rating_score, 0.75) AS p75
+FROM cleaned WHERE year > 1900 GROUP BY year ORDER BY year
+"""
+
+
 def runtime_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per decade 1950-2025: rows with a known running time, its mean and exact median."""
     return reports.runtime_by_decade(cleaned_catalog(spark, data_dir)).orderBy("decade")

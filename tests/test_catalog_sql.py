@@ -34,6 +34,7 @@ CASES = [
     (catalog.genre_membership_stats, catalog.GENRE_MEMBERSHIP_STATS_SQL),
     (catalog.genre_pair_counts, catalog.GENRE_PAIR_COUNTS_SQL),
     (catalog.runtime_by_decade, catalog.RUNTIME_BY_DECADE_SQL),
+    (catalog.score_quartiles_by_year, catalog.SCORE_QUARTILES_BY_YEAR_SQL),
     (catalog.unknown_genre_tokens, catalog.UNKNOWN_GENRE_TOKENS_SQL),
     (catalog.catalog_preview, catalog.CATALOG_PREVIEW_SQL),
     (catalog.films_exact_duplicates, catalog.FILMS_EXACT_DUPLICATES_SQL),

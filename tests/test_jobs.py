@@ -42,6 +42,17 @@ def test_nightly_run_repeats(spark, odd_dir, scratch_dir):
     assert _sorted(first) == _sorted(again)
 
 
+def test_merged_films_are_published(spark, odd_dir, scratch_dir):
+    works = jobs.film_identity_job(spark, odd_dir, scratch_dir).collect()
+    films = {r.movie_id: r for r in landing.catalog_upsert_merge(spark, odd_dir).collect()}
+    assert sorted((r.movie_id, r.title, r.year) for r in works) == sorted((r.movie_id, r.title, r.year) for r in films.values())
+    (run,) = os.listdir(f"{scratch_dir}/published")
+    catalog = spark.read.parquet(f"{scratch_dir}/published/{run}/catalog").collect()
+    assert sorted(r.work_id for r in catalog) == sorted({r.work_id for r in works})
+    assert all(r.crawled_at == films[r.movie_id].crawled_at for r in catalog)
+    assert jobs.ingest.quarantined(spark, f"{scratch_dir}/landing").count() > 0
+
+
 def test_same_titles_ignore_case_composition_and_space(spark):
     films = [
         (1, "\u00c9t\u00e9", 1990), (2, " e\u0301TE\u0301\n", 1990), (3, "\u00e9t\u00e9", None), (4, "ete", 1990),

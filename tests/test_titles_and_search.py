@@ -52,6 +52,33 @@ def test_near_titles_ignore_case_and_count_films(spark):
     assert [tuple(r) for r in got] == [(1, 2, 1, 2, 1)]
 
 
+def test_works_equal_chains_of_near_titles(spark):
+    pick = random.Random(8)
+    films = [(900, "Lone", None), (901, "Lone", None), (902, " ", 1990), (903, "\u3000", 1990), (904, None, 1990), (905, "Lone", 1900), (906, "Lone", 1900)]
+    for _ in range(25):
+        title = "".join(pick.choices("abc 龙", k=12)).strip() + "q"
+        for _ in range(8):  # each film's title differs a little from the one before
+            films.append((len(films), pick.choice([title, title.upper(), f" {title}\n"]), pick.choice([1990, 1990, 1990, 1991])))
+            at = pick.randrange(len(title))
+            title = title[:at] + pick.choice("xyz") + title[at + 1 :]
+    films = [(i, t, y) for i, t, y in pick.sample(films, len(films))]
+    forms = {i: re.sub(r"\s+", " ", t or "").strip().lower() for i, t, _ in films}
+    work = {i: i for i, *_ in films}
+    for i, _, y in films:
+        for j, _, z in films:
+            a, b = forms[i], forms[j]
+            if i < j and y == z and (y or 0) > 1900 and a and b and abs(len(a) - len(b)) <= 3 and edits(a, b) <= max(len(a), len(b)) // 5:
+                low, high = sorted((work[i], work[j]))
+                work = {k: low if w == high else w for k, w in work.items()}
+    sizes = Counter(work.values())
+    assert max(sizes.values()) > 4
+    frame = spark.createDataFrame(films, "movie_id long, title string, year int")
+    got = titles.film_works(frame).collect()
+    assert sorted(map(tuple, got), key=lambda r: r[0]) == sorted(((i, t, y, work[i], sizes[work[i]]) for i, t, y in films), key=lambda r: r[0])
+    newest = titles.newest_of_work(frame.withColumn("crawled_at", F.col("movie_id") % 2), titles.film_works(frame)).collect()
+    assert {r.work_id: r.movie_id for r in newest} == {w: max((i % 2, -i, i) for i in work if work[i] == w)[2] for w in sizes}
+
+
 def test_search_equals_scores_by_hand(spark, scratch_dir):
     texts = {1: "Ka lo, ka!", 2: "lo 龙夜 lo x9", 3: None, 4: "...", 5: "KA", 6: "夜夜 été", 7: "other words only", 8: "ka"}
     films = spark.createDataFrame([(i, f"t{i}", t) for i, t in texts.items()], "movie_id long, title string, summary string")
