@@ -131,14 +131,15 @@ def encode_texts(texts: list[str], cache: PackedIds) -> tuple[np.ndarray, np.nda
     return ids, ends[first], offsets, first
 
 
-def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Encode every text: ``id_col``, ``ids`` and ``offsets``, one row per input row.
 
     ``ranks`` is the content of a rank file.  ``ids`` are packed token ids and
     ``offsets`` the packed character positions at which pre-tokens start, so a
     stretch of ids can be traced back to its text.  A NULL or empty text has
     neither.  Rows with a NULL or repeated id are encoded like any other;
-    further columns of ``docs`` are not read.
+    further columns of ``docs`` are not read.  With ``decoded`` the ids are
+    decoded again at once, and a column of that name has the bytes they stand for.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file: about a megabyte
 
@@ -147,40 +148,58 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
         if (key := hash(content)) not in _caches:
             _caches.clear()
             _caches[key] = PackedIds(read_ranks(content))
+        tokens = token_column(content) if decoded else None
         for batch in slices(batches, ENCODED_BYTES):
             ids, id_bounds, offsets, offset_bounds = encode_texts(texts_of(batch.column(1)), _caches[key])
-            yield pa.RecordBatch.from_arrays([batch.column(0), packed_column(ids, id_bounds), packed_column(offsets, offset_bounds)], ["id", "ids", "offsets"])
+            columns = [batch.column(0), packed_column(ids, id_bounds), packed_column(offsets, offset_bounds)]
+            if decoded:
+                columns.append(decode_ids(columns[1], tokens))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "ids", "offsets", "decoded"][: len(columns)])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, ids binary, offsets binary").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, f"id {kind}, ids binary, offsets binary" + ", decoded binary" * decoded).withColumnRenamed("id", id_col)
+
+
+def token_column(ranks: bytes) -> pa.Array:
+    """The bytes of every token, placed by id."""
+    tokens = {rank: token for token, rank in read_ranks(ranks).items()}
+    return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
+
+
+def decode_ids(packed: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes that each entry of packed ids stands for.  All entries are looked up at once, without Python objects."""
+    _, ends, values = packed.cast(pa.binary()).fill_null(b"").buffers()
+    bounds = np.frombuffer(ends, np.int32)[packed.offset : packed.offset + len(packed) + 1].astype(np.int64) // 4
+    ids = np.frombuffer(values or b"", "<u4", bounds[-1])[bounds[0] :]
+    found = tokens.take(pa.array(ids))
+    _, token_ends, text = found.buffers()
+    token_ends = np.frombuffer(token_ends, np.int32, len(ids) + 1)
+    return packed_column(np.frombuffer(text or b"", np.uint8), token_ends[bounds - bounds[0]])
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for."""
+    """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for (none for NULL)."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
     at = encoded.columns.index("ids")
     kept = [c for c in encoded.columns if c != "decoded"]
     schema = encoded.select(*kept, F.col("ids").alias("decoded")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_id = {rank: token for token, rank in read_ranks(shared.value).items()}
+        tokens = token_column(shared.value)
         for batch in slices(batches):
-            texts = [b"".join(map(by_id.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, decode_ids(batch.column(at), tokens)], names=schema.names)
 
     return encoded.select(*kept).mapInArrow(run, schema)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded bytes of every document."""
-    ranks = tokenizer_file(RANK_FILE)
-    found = encode(read_table(spark, data_dir, "documents"), ranks)
-    digests = found.select(
+    found = encode(read_table(spark, data_dir, "documents"), tokenizer_file(RANK_FILE), decoded=True)
+    return found.select(
         "doc_id",
-        "ids",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         (F.length("offsets") / 4).cast("long").alias("n_pretokens"),
     )
-    return decode(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "n_pretokens")

@@ -45,7 +45,9 @@ def test_encode_and_decode_odd_rows(odd_docs, no_docs, library):
     ranks = tokenizer_file(bpe.RANK_FILE)
     rows = bpe.decode(bpe.encode(odd_docs, ranks).withColumn("kept", F.col("ids")), ranks).collect()
     assert sorted((r["decoded"].decode(), np.frombuffer(r["kept"], "<u4").tolist()) for r in rows) == sorted((t or "", library.encode_ordinary(t or "")) for t in ODD_TEXTS)
-    assert bpe.encode(no_docs, ranks).count() == 0
+    at_once = bpe.encode(odd_docs, ranks, decoded=True).collect()
+    assert sorted((r["decoded"], r["ids"]) for r in at_once) == sorted((r["decoded"], r["kept"]) for r in rows)
+    assert bpe.encode(no_docs, ranks).count() == bpe.encode(no_docs, ranks, decoded=True).count() == 0
 
 
 def test_token_files(spark, odd_docs, no_docs, scratch_dir):
