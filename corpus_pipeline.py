@@ -37,10 +37,9 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
-    ranks = tokenizer_file(bpe.RANK_FILE)
-    ids = bpe.encode(docs, ranks).withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
-    # Ids are stored before they are decoded, so that a core runs one Python worker at a time.
-    return bpe.decode(stored(ids, "corpus_ids"), ranks).select("doc_id", F.col("decoded").cast("string").alias("text"), "n_tokens", F.col("ids").alias("token_ids"), "offsets")
+    # Ids are decoded where they are made: a second pass over them took more memory than encoding itself.
+    found = bpe.encode(docs, tokenizer_file(bpe.RANK_FILE), decoded=True)
+    return found.select("doc_id", F.col("decoded").cast("string").alias("text"), (F.length("ids") / 4).cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"), "offsets")
 
 
 STAGES = [
