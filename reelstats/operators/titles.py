@@ -45,6 +45,10 @@ def near_titles(groups: DataFrame, *within: str) -> DataFrame:
     places than there are edits.  Titles therefore meet on a piece and the rounded length of the
     shorter one, and only those that meet are compared.  No pair is missed, and
     a title takes part with a number of rows in proportion to its length.
+
+    Titles and pieces are joined by merging.  Spark judges their size by the file
+    they come from, which is many times smaller, and would send all of them
+    through the driver to every executor.
     """
     rows = groups.select("id", "title", *within, F.char_length("title").alias("n")).where(F.col("n") >= NEAR - 1)
     # Lengths from 32 on are rounded down to five binary digits.
@@ -57,12 +61,12 @@ def near_titles(groups: DataFrame, *within: str) -> DataFrame:
     long = rows.where(F.col("n") >= NEAR).select(*within, F.col("id").alias("l"), F.col("n").alias("l_n"), F.explode(F.expr(lengths)).alias("about"), F.expr(windows).alias("w"))
     long = long.select(*within, "l", "l_n", "about", F.inline("w").alias("l_place", "piece"))
     edits = F.expr(f"l_n DIV {NEAR}")
-    met = short.join(long, ["piece", "about", *within]).where(
+    met = short.hint("merge").join(long, ["piece", "about", *within]).where(
         (F.col("l_n") - F.col("s_n")).between(0, edits) & (F.abs(F.col("l_place") - F.col("s_place")) <= edits) & (F.col("s") != F.col("l"))
     )
     pairs = met.select(F.least("s", "l").alias("a"), F.greatest("s", "l").alias("b")).distinct()
     for side in ("a", "b"):
-        pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("title").alias(f"title_{side}")), side)
+        pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("title").alias(f"title_{side}")).hint("merge"), side)
     allowed = f"greatest(char_length(title_a), char_length(title_b)) DIV {NEAR}"
     return pairs.select("a", "b", F.expr(f"levenshtein(title_a, title_b, CAST({allowed} AS INT))").alias("distance")).where("distance > 0")
 
@@ -77,7 +81,7 @@ def near_title_films(films: DataFrame) -> DataFrame:
     groups = stored(named.groupBy("title").agg(F.min("movie_id").alias("id"), F.count("*").alias("films")), "title_groups")
     found = near_titles(groups)
     for side in ("a", "b"):
-        found = found.join(groups.select(F.col("id").alias(side), F.col("films").alias(f"films_{side}")), side)
+        found = found.join(groups.select(F.col("id").alias(side), F.col("films").alias(f"films_{side}")).hint("merge"), side)
     return found.select(F.col("a").alias("group_a"), F.col("b").alias("group_b"), "distance", "films_a", "films_b")
 
 

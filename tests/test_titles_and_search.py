@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import random
 import re
 from collections import Counter
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +27,12 @@ def edits(a: str, b: str) -> int:
     return row[-1]
 
 
+def plan_of(df) -> str:
+    with redirect_stdout(io.StringIO()) as out:
+        df.explain()
+    return out.getvalue()
+
+
 def test_near_titles_equal_all_pairs(spark):
     pick = random.Random(5)
     texts = {"", "ab", "abcd", "abce", "éclair", "eclair", "龙夜雪的梦", "龙夜雪的夢", "x" * 900, "x" * 700 + "y" * 100}
@@ -52,6 +60,12 @@ def test_near_titles_ignore_case_and_count_films(spark):
     assert [tuple(r) for r in got] == [(1, 2, 1, 2, 1)]
 
 
+def test_titles_do_not_pass_through_the_driver(spark):
+    films = spark.createDataFrame([(1, "Night Train"), (2, "Night Trains")], "movie_id long, title string")
+    plan = plan_of(titles.near_title_films(films))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_works_equal_chains_of_near_titles(spark):
     pick = random.Random(8)
     films = [(900, "Lone", None), (901, "Lone", None), (902, " ", 1990), (903, "\u3000", 1990), (904, None, 1990), (905, "Lone", 1900), (906, "Lone", 1900)]
