@@ -92,17 +92,18 @@ def film_works(films: DataFrame) -> DataFrame:
     work, also if only a chain of such titles joins them.  A work is named by its
     least film id.  Films without a title or such a year are works of their own.
     Films of equal title and year are counted as one entry before titles are compared.
+    Tables that grow with the catalogue are joined by merging, as in ``near_titles``.
     """
     named = films.select("movie_id", "title", "year", caseless_line_column("title").alias("_key"))
     named = stored(named, "named_films")
     usable = named.where((F.col("_key") != "") & (F.col("year") > 1900))
     entries = stored(usable.groupBy("year", "_key").agg(F.min("movie_id").alias("id"), F.count("*").alias("films")), "title_entries")
     links = near_titles(entries.select("id", "year", F.col("_key").alias("title")), "year")
-    chained = connected_components(links.select("a", "b"), "works").withColumnRenamed("node", "id")
+    chained = connected_components(links.select("a", "b"), "works").withColumnRenamed("node", "id").hint("merge")
     joined = entries.join(chained, "id", "left").select("year", "_key", F.coalesce("component", "id").alias("work_id"), "films")
     sizes = joined.groupBy("work_id").agg(F.sum("films").alias("work_films"))
     # Stored, as Spark splits a join on a very common title only if the other side is no aggregate.
-    works = stored(joined.select("year", "_key", "work_id").join(sizes, "work_id"), "title_works")
+    works = stored(joined.select("year", "_key", "work_id").join(sizes, "work_id"), "title_works").hint("merge")
     return named.join(works, ["year", "_key"], "left").select(
         "movie_id", "title", "year", F.coalesce("work_id", "movie_id").alias("work_id"), F.coalesce("work_films", F.lit(1)).alias("work_films")
     )
@@ -110,6 +111,6 @@ def film_works(films: DataFrame) -> DataFrame:
 
 def newest_of_work(films: DataFrame, works: DataFrame) -> DataFrame:
     """One row for each work: ``work_id`` and the columns of its film that was crawled last, the least id among equals."""
-    rows = films.join(works.select("movie_id", "work_id"), "movie_id")
+    rows = films.join(works.select("movie_id", "work_id").hint("merge"), "movie_id")
     newest = F.max_by(F.struct(*films.columns), F.struct(F.col("crawled_at"), -F.col("movie_id")))
     return rows.groupBy("work_id").agg(newest.alias("_film")).select("work_id", "_film.*")

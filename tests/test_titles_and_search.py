@@ -66,6 +66,16 @@ def test_titles_do_not_pass_through_the_driver(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_works_do_not_pass_through_the_driver(spark, scratch_dir):
+    films = [(1, "Night Train", 1990, 5), (2, "Night Trains", 1990, 6)]
+    films = spark.createDataFrame(films, "movie_id long, title string, year int, crawled_at long")
+    found = titles.film_works(films)
+    found.write.parquet(f"{scratch_dir}/works")
+    for df in (found, titles.newest_of_work(films, spark.read.parquet(f"{scratch_dir}/works"))):
+        plan = plan_of(df)
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_works_equal_chains_of_near_titles(spark):
     pick = random.Random(8)
     films = [(900, "Lone", None), (901, "Lone", None), (902, " ", 1990), (903, "\u3000", 1990), (904, None, 1990), (905, "Lone", 1900), (906, "Lone", 1900)]
