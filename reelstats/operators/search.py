@@ -21,6 +21,8 @@ from reelstats.sources.sinks import write_table
 TERM = r"\p{IsHan}|[\p{L}\p{M}\p{Nd}&&[^\p{IsHan}]]+"
 #: How soon repeats of a term stop to count, and how much the length of a text matters.
 K1, B = 1.2, 0.75
+#: About how many postings a task sorts or adds up.  Larger catalogues take more tasks, not larger ones.
+TASK_ROWS = 500_000
 
 
 def terms(text: str) -> Column:
@@ -28,6 +30,19 @@ def terms(text: str) -> Column:
     return F.regexp_extract_all(caseless_column(text), F.lit(TERM), F.lit(0))
 
 
+def postings(films: DataFrame) -> DataFrame:
+    """``movie_id, length, term, times`` for each different term of ``films``, which has columns ``movie_id``, ``length`` and ``terms``.
+
+    Terms are sorted and counted text by text, so a task needs room for one text, however many it reads.
+    """
+    size = F.size("_terms")
+    rows = films.select("movie_id", "length", F.sort_array("terms").alias("_terms"))
+    starts = F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~F.get("_terms", i).eqNullSafe(F.get("_terms", i - 1)))
+    ends = F.concat(F.slice(starts, 2, size), F.array(size))
+    counted = F.zip_with(starts, ends, lambda i, end: F.struct(F.get("_terms", i).alias("term"), (end - i).cast("long").alias("times")))
+    return rows.select("movie_id", "length", F.inline(counted))
+
+
 def write_index(films: DataFrame, path: str, text: str = "summary") -> None:
     """Index column ``text`` of ``films`` (one row for each ``movie_id``) in the new folder ``path``.
 
@@ -36,9 +51,9 @@ def write_index(films: DataFrame, path: str, text: str = "summary") -> None:
     spark = films.sparkSession
     rows = films.select("movie_id", "title", terms(text).alias("terms"))
     write_table(rows.select("*", F.size("terms").alias("length")).where("length > 0"), f"{path}/films")
-    listed = spark.read.parquet(f"{path}/films").select("movie_id", "length", F.explode("terms").alias("term"))
-    postings = listed.groupBy("movie_id", "length", "term").agg(F.count("*").alias("times"))
-    write_table(postings.repartitionByRange("term", "movie_id").sortWithinPartitions("term"), f"{path}/postings")
+    stored = spark.read.parquet(f"{path}/films")
+    tasks = (stored.agg(F.sum("length")).first()[0] or 0) // TASK_ROWS + 1
+    write_table(postings(stored).repartitionByRange(tasks, "term", "movie_id").sortWithinPartitions("term"), f"{path}/postings")
     counts = spark.read.parquet(f"{path}/postings").groupBy("term").agg(F.count("*").alias("films"))
     write_table(counts.repartitionByRange("term").sortWithinPartitions("term"), f"{path}/terms")
 
@@ -52,15 +67,19 @@ def search_index(spark: SparkSession, path: str, searches: Sequence[str], most:
     asked = spark.createDataFrame([(s,) for s in dict.fromkeys(searches)], "search string")
     asked = asked.select("search", F.explode(F.array_distinct(terms("search"))).alias("term"))
     # The words of the searches: a list that comes with the call, not with the data.
-    words = sorted({r.term for r in asked.collect()})
+    wanted = [r.term for r in asked.collect()]
+    words = sorted(set(wanted))
     films = spark.read.parquet(f"{path}/films")
     count, mean = films.agg(F.count("*"), F.avg("length")).first()
-    known = spark.read.parquet(f"{path}/terms").where(F.col("term").isin(words)).join(asked, "term")
+    listed = spark.read.parquet(f"{path}/terms").where(F.col("term").isin(words))
+    sizes = {r.term: r.films for r in listed.collect()}
+    tasks = sum(sizes.get(term, 0) for term in wanted) // TASK_ROWS + 1
+    known = listed.join(asked, "term")
     found = spark.read.parquet(f"{path}/postings").where(F.col("term").isin(words)).join(F.broadcast(known), "term")
     rarity = F.log1p((count - F.col("films") + 0.5) / (F.col("films") + 0.5))
     times = F.col("times")
     weight = rarity * (K1 + 1) * times / (times + K1 * (1 - B) + F.col("length") * (K1 * B / (mean or 1)))
-    scores = found.groupBy("search", "movie_id").agg(F.round(F.sum(weight), 6).alias("score"))
+    scores = found.repartition(tasks, "search", "movie_id").groupBy("search", "movie_id").agg(F.round(F.sum(weight), 6).alias("score"))
     order = Window.partitionBy("search").orderBy(F.desc("score"), "movie_id")
     best = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     # At most ``most`` rows for each search.

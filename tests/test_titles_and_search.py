@@ -126,6 +126,24 @@ def test_search_equals_scores_by_hand(spark, scratch_dir):
     assert got == want
 
 
+def test_terms_are_counted_text_by_text(spark):
+    texts = {1: ["b", "a", "b", "é", "b"], 2: ["x"], 3: ["夜", "夜"]}
+    films = spark.createDataFrame([(i, len(t), t) for i, t in texts.items()], "movie_id long, length int, terms array<string>")
+    got = search.postings(films)
+    assert sorted(map(tuple, got.collect())) == sorted((i, len(t), term, n) for i, t in texts.items() for term, n in Counter(t).items())
+    assert not re.search("Aggregate|Exchange", plan_of(got))
+
+
+def test_large_indexes_are_written_by_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(search, "TASK_ROWS", 100)
+    films = spark.range(300).selectExpr("id AS movie_id", "'t' AS title", "concat('ka lo w', id) AS summary")
+    search.write_index(films, f"{scratch_dir}/index")
+    files = spark.read.parquet(f"{scratch_dir}/index/postings").groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 5 and max(r["count"] for r in files) < 200
+    got = search.search_index(spark, f"{scratch_dir}/index", ["ka w7"], most=2).collect()
+    assert sorted((r["rank"], r.movie_id) for r in got) == [(1, 7), (2, 0)]
+
+
 def test_rolling_film_counts(spark, small_dir):
     events = read_snapshots(spark, small_dir).where("dayofyear(crawled_at) NOT BETWEEN 100 AND 140")
     days: dict = {}
