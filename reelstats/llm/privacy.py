op2_personal_data: search texts only for values that they can hold

Symptom: Finding personal data took 1,044 CPU seconds per GB of text, half of it in two passes that look for addresses and numbers.
Evidence: Those two stages took 146 and 136 task seconds on 0.51 GB. Every text went through four patterns, and three of them tried a look-behind at every character, though few texts hold an @, a + or a digit.
Fix: Texts without an @ or a + are no longer searched for e-mail addresses or phone numbers, and the other patterns test the next character before they look back. What matches is the same.
Effect: at 0.6 GB of input CPU 1042 -> 782 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 10146 -> 5124 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 30.22 GB, longest task 71 -> 41 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 592 -> 421 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -25,14 +25,17 @@ from pyspark.sql import functions as F
 from reelstats.llm.common import read_table, stored
 
 # Possessive quantifiers and look-behinds keep long runs of digits or letters linear.
+# A look-ahead to the first character is cheap and comes before a look-behind, which is not.
 _LOCAL = "[A-Za-z0-9._%+-]"
 _PATTERNS = {
     "email": rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+    "ip": r"(?=[0-9])(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     # A whole run of digits with single separators, if it has 14 to 19 digits.
-    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){13,18}+(?![\x20-]?[0-9])",
+    "card": r"(?=[0-9])(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Characters that every match of a pattern holds; most texts lack them and need no search.
+_SIGNS = {"email": "@", "phone": "+"}
 KINDS = [*_PATTERNS, "term"]
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})?+"
 IP_IN_RANGE = rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"
@@ -42,14 +45,17 @@ CONTEXT = 60
 #: A whole run of letters and digits with a letter in it, of any length: names can be short.
 TERM = r"(?<![\p{L}\p{N}])\p{N}*+\p{L}[\p{L}\p{N}]*+"
 #: A word written like a name: a capital within a sentence.
-NAME = r"(?<=[\p{Ll},;:] )\p{Lu}[\p{L}\p{N}]*+"
+NAME = r"(?=\p{Lu})(?<=[\p{Ll},;:] )\p{Lu}[\p{L}\p{N}]*+"
 #: Shares of a value's information content from which a word is removed or generalised.
 REMOVE, GENERALISE = 0.95, 0.85
 _SPAN = "struct<start: int, kind: int, end: int, found: string>"
 
 
-def _matches(text: Column, pattern: str | Column, kind: int) -> Column:
-    """All matches as structs of start, kind, end (code points, end exclusive) and the matched text."""
+def _matches(text: Column, pattern: str | Column, kind: int, sign: str = "") -> Column:
+    """All matches as structs of start, kind, end (code points, end exclusive) and the matched text.
+
+    Only texts that contain ``sign`` are searched.
+    """
     none = F.array().cast(f"array<{_SPAN}>")
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
@@ -63,7 +69,7 @@ def _matches(text: Column, pattern: str | Column, kind: int) -> Column:
 
     # The text after the last match has no match beside it.
     real = F.filter(pairs, lambda x: x["found"].isNotNull())
-    return F.when(F.rlike(text, pattern), F.aggregate(real, start, add, lambda x: x["spans"])).otherwise(none)
+    return F.when(F.contains(text, F.lit(sign)) & F.rlike(text, pattern), F.aggregate(real, start, add, lambda x: x["spans"])).otherwise(none)
 
 
 def _digits(found: Column) -> Column:
@@ -91,7 +97,7 @@ def personal_data(text: Column) -> Column:
     def valid(kind: str) -> Callable[[Column], Column]:
         return lambda s: _VALID[kind](s["found"])
 
-    return F.array_sort(F.concat(*[F.filter(_matches(text, p, k), valid(kind)) for k, (kind, p) in enumerate(_PATTERNS.items())]))
+    return F.array_sort(F.concat(*[F.filter(_matches(text, p, k, _SIGNS.get(kind, "")), valid(kind)) for k, (kind, p) in enumerate(_PATTERNS.items())]))
 
 
 def _words(text: Column) -> Column:

@@ -178,6 +178,16 @@ def test_personal_data(spark, odd_docs, no_docs):
     assert privacy.sanitise(no_docs).columns == no_docs.columns
 
 
+def test_texts_without_an_at_or_plus_sign_are_not_searched_for_addresses_or_phones(spark):
+    # Invented values.
+    texts = [None, "", "no value", "ann@example.org", "+1 212 555 7890", "192.168.0.1", "4111 1111 1111 1111", "@ + 1.2"]
+    found = frame(spark, texts).select("doc_id", privacy.personal_data(F.col("text")).alias("spans"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    for sign, pattern in (("@", "email"), ("+", "phone")):
+        assert re.search(rf"Contains\(text#\d+, {re.escape(sign)}\) AND RLIKE\(text#\d+, {re.escape(privacy._PATTERNS[pattern])}\)", plan)
+    assert [[privacy.KINDS[s["kind"]] for s in r["spans"]] for r in found.orderBy("doc_id").collect()] == [[], [], [], ["email"], ["phone"], ["ip"], ["card"], []]
+
+
 def test_words_that_reveal_a_value_are_removed(spark):
     # An invented person whose rare name always stands beside the same invented address.
     told = [f"{sentence(i, 30)} write to Quillonby at quill@example.org {sentence(50 + i, 30)}" for i in range(6)]
