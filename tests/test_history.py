@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import split_tokens
-from reelstats.operators import cleaning, genres, runs, snapshots
+from reelstats.operators import cleaning, genres, runs, shifts, snapshots
 from reelstats.plans import catalog, jobs, landing, streams
 from reelstats.sources.tables import CATALOG_COLUMNS, read_films, read_genre_names, read_snapshots
 from tests.compare import rows_of
@@ -126,3 +128,18 @@ def test_subtotals_add_up(spark, small_dir):
     total = catalog.cleaned_catalog(spark, small_dir).count()
     for chosen in ((False, False, False), (True, False, False), (False, True, False), (True, True, False)):
         assert sum(r.movie_count for r in rows if r[:3] == chosen) == total
+
+
+def test_shifts_read_and_deal_out_events_once(spark, scratch_dir):
+    # Invented events: copies, missing scores, times and films, and several events a day.
+    day = lambda d, hour=0: dt.datetime(2024, 1, d, hour)
+    events = [(1, 1, None, 2.0), *[(10 + i, 1, day(1, i), 2.0) for i in range(5)], *[(20 + i, 1, day(2 + i // 2, i), 8.0) for i in range(6)]]
+    events += [(30 + i, None, day(1 + i), float(i > 5)) for i in range(12)] + [(50, 1, day(1), None), (51, 1, day(1), float("nan"))]
+    events += [(60 + i, 2, day(1, i), float(i > 6)) for i in range(12)] + [(80 + i, 3, day(1 + i), 5.0) for i in range(12)]
+    spark.createDataFrame([*events, *events[3:9]], "snapshot_id long, movie_id long, crawled_at timestamp, rating_score double").write.parquet(f"{scratch_dir}/events")
+    found = shifts.score_shifts(spark.read.parquet(f"{scratch_dir}/events"))
+    assert sorted(tuple(r)[:6] for r in found.collect()) == [(1, day(2), 6, 6, 2.0, 8.0), (2, day(1, 7), 7, 5, 0.0, 1.0)]
+    with redirect_stdout(io.StringIO()) as out:
+        found.explain()
+    ran = out.getvalue().partition("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 1 and "ReusedExchange" in ran
