@@ -33,6 +33,38 @@ NEAR = 5
 CUT_IN_TWOS = (4, 5, 8)
 
 
+def meeting_titles(groups: DataFrame, *within: str) -> DataFrame:
+    """Pairs of titles that can be near, as ids ``a < b``: all pairs of ``near_titles`` and some others.
+
+    The shorter title of a pair is cut into more pieces than edits are allowed,
+    so at least one piece stands unchanged in the longer title.  Titles therefore
+    meet on a piece and the rounded length of the shorter one.  No near pair is
+    missed, and a title takes part with a number of rows in proportion to its length.
+
+    It is enough that titles meet on the first unchanged piece.  Each piece before
+    it took an edit, and so did each place by which it moved.  After it, edits make
+    up for the rest of the difference in length.  This leaves few places for a piece.
+    """
+    rows = groups.select("id", "title", *within, F.char_length("title").alias("n")).where(F.col("n") >= NEAR - 1)
+    # Lengths from 32 on are rounded down to five binary digits.
+    rounded = "{0} - IF({0} < 32, 0, {0} % shiftleft(1, length(bin({0})) - 5))"
+    size = f"IF({{0}} IN {CUT_IN_TWOS}, 2, 3)"
+    # A title of n characters is the shorter one only where at most n / 4 edits are allowed.
+    cut = "transform(sequence(0, least(n DIV {0} - 1, n DIV 4)), k -> struct(k * {0} AS place, substring(title, k * {0} + 1, {0}) AS piece))"
+    short = rows.select(*within, F.col("id").alias("s"), F.col("n").alias("s_n"), F.expr(rounded.format("n")).alias("about"), F.expr(f"inline({cut.format(size.format('n'))})").alias("s_place", "piece"))
+    lengths = f"array_distinct(transform(sequence(n - n DIV {NEAR}, n), m -> {rounded.format('m')}))"
+    long = rows.where(F.col("n") >= NEAR).select(*within, F.col("id").alias("l"), "title", F.col("n").alias("l_n"), F.explode(F.expr(lengths)).alias("about"))
+    last = f"least(l_n - {{0}}, l_n DIV {NEAR} * {{0}} + l_n - about)"
+    windows = f"transform(sequence(0, {last}), k -> struct(k AS place, substring(title, CAST(k AS INT) + 1, {{0}}) AS piece))"
+    long = long.select(*within, "l", "l_n", "about", F.expr(f"inline({windows.format(size.format('about'))})").alias("l_place", "piece"))
+    edits, longer, moved = F.expr(f"l_n DIV {NEAR}"), F.col("l_n") - F.col("s_n"), F.col("l_place") - F.col("s_place")
+    pieces_before = F.expr(f"s_place DIV {size.format('s_n')}")
+    met = short.hint("merge").join(long, ["piece", "about", *within]).where(
+        longer.between(0, edits) & (F.greatest(F.abs(moved), pieces_before) + F.abs(longer - moved) <= edits) & (F.col("s") != F.col("l"))
+    )
+    return met.select(F.least("s", "l").alias("a"), F.greatest("s", "l").alias("b")).distinct()
+
+
 def near_titles(groups: DataFrame, *within: str) -> DataFrame:
     """Pairs of different titles that at most a fifth of the longer one's length in edits turns into each other.
 
@@ -40,31 +72,11 @@ def near_titles(groups: DataFrame, *within: str) -> DataFrame:
     ``b`` (ids, ``a < b``) and ``distance``.  Only titles that agree in the
     columns ``within`` are compared; each title then stands once for their values.
 
-    The shorter title of a pair is cut into more pieces than edits are allowed,
-    so at least one piece stands unchanged in the longer title, moved by no more
-    places than there are edits.  Titles therefore meet on a piece and the rounded length of the
-    shorter one, and only those that meet are compared.  No pair is missed, and
-    a title takes part with a number of rows in proportion to its length.
-
     Titles and pieces are joined by merging.  Spark judges their size by the file
     they come from, which is many times smaller, and would send all of them
     through the driver to every executor.
     """
-    rows = groups.select("id", "title", *within, F.char_length("title").alias("n")).where(F.col("n") >= NEAR - 1)
-    # Lengths from 32 on are rounded down to five binary digits.
-    rounded = "{0} - IF({0} < 32, 0, {0} % shiftleft(1, length(bin({0})) - 5))"
-    size = f"IF(n IN {CUT_IN_TWOS}, 2, 3)"
-    cut = f"transform(sequence(0, n DIV {size} - 1), k -> struct(k * {size} AS place, substring(title, k * {size} + 1, {size}) AS piece))"
-    short = rows.select(*within, F.col("id").alias("s"), F.col("n").alias("s_n"), F.expr(rounded.format("n")).alias("about"), F.expr(f"inline({cut})").alias("s_place", "piece"))
-    lengths = f"array_distinct(transform(sequence(n - n DIV {NEAR}, n), m -> {rounded.format('m')}))"
-    windows = "flatten(transform(array(2, 3), q -> transform(sequence(0, n - q), k -> struct(k AS place, substring(title, k + 1, q) AS piece))))"
-    long = rows.where(F.col("n") >= NEAR).select(*within, F.col("id").alias("l"), F.col("n").alias("l_n"), F.explode(F.expr(lengths)).alias("about"), F.expr(windows).alias("w"))
-    long = long.select(*within, "l", "l_n", "about", F.inline("w").alias("l_place", "piece"))
-    edits = F.expr(f"l_n DIV {NEAR}")
-    met = short.hint("merge").join(long, ["piece", "about", *within]).where(
-        (F.col("l_n") - F.col("s_n")).between(0, edits) & (F.abs(F.col("l_place") - F.col("s_place")) <= edits) & (F.col("s") != F.col("l"))
-    )
-    pairs = met.select(F.least("s", "l").alias("a"), F.greatest("s", "l").alias("b")).distinct()
+    pairs = meeting_titles(groups, *within)
     for side in ("a", "b"):
         pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("title").alias(f"title_{side}")).hint("merge"), side)
     allowed = f"greatest(char_length(title_a), char_length(title_b)) DIV {NEAR}"

@@ -54,6 +54,13 @@ def test_near_titles_equal_all_pairs(spark):
     assert set(map(tuple, titles.near_titles(spark.createDataFrame(rows, "id long, title string")).collect())) == want
 
 
+def test_titles_meet_only_where_the_edits_left_allow_it(spark):
+    # A piece that moved by one place, or that follows a changed one, needs the only edit that eight characters allow.
+    rows = [(1, "abcdefgh"), (2, "abcdefgx"), (3, "xabqrstu"), (4, "mnopefwv"), (5, None), (6, "")]
+    met = titles.meeting_titles(spark.createDataFrame(rows, "id long, title string"))
+    assert list(map(tuple, met.collect())) == [(1, 2)]
+
+
 def test_near_titles_ignore_case_and_count_films(spark):
     films = [(3, "Night Train"), (1, "NIGHT  train "), (2, "Night Trains"), (4, "Day"), (5, None), (6, " ")]
     got = titles.near_title_films(spark.createDataFrame(films, "movie_id long, title string")).collect()
